@@ -7,8 +7,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billfold.operators import analytics, audits, devices, reports, status, summaries
+from pyspark.sql import functions as F
+
+from billfold.operators import (analytics, audits, backfill, changes, devices, events, reports,
+                                requests, status, summaries)
 from billfold.sources import load_tables
+from billfold.sources.webhooks import EVENT_COLUMNS
 
 
 def _t(spark: SparkSession, folder: str):
@@ -183,3 +187,179 @@ def migration_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def state_summary(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.state_summary(_t(spark, folder))
+
+
+# Backfills.
+def backfill_from_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_from_attributes(_t(spark, folder))
+
+
+def backfill_from_limits(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_from_limits(_t(spark, folder))
+
+
+def backfill_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_ownership(_t(spark, folder))
+
+
+def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.backfill_history(_t(spark, folder))
+
+
+def strip_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.strip_attributes(_t(spark, folder)).select("id", "attributes")
+
+
+def attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.attribute_profile(_t(spark, folder))
+
+
+def start_date_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.start_date_preview(_t(spark, folder))
+
+
+def migration_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.migration_readiness(_t(spark, folder))
+
+
+ACCOUNT_SYNC_COLUMNS = ["id", "devicelimit", "expirationtime", "email", "attributes"]
+
+
+def sync_entitlements(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.sync_entitlements(_t(spark, folder)).select(*ACCOUNT_SYNC_COLUMNS)
+
+
+def bulk_sync(spark: SparkSession, folder: str) -> DataFrame:
+    return backfill.bulk_sync(_t(spark, folder)).select(*ACCOUNT_SYNC_COLUMNS)
+
+
+# Table changes.
+def upsert_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    nxt, _, _ = changes.upsert_subscriptions(t, changes.snapshot_upserts(t))
+    return nxt.select(*changes.CHANGE_COLUMNS)
+
+
+def create_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.create_subscriptions(_t(spark, folder)).select(*changes.CHANGE_COLUMNS)
+
+
+def change_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.change_plan(_t(spark, folder))[0].select(*changes.CHANGE_COLUMNS)
+
+
+def set_cancellation(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.set_cancellation(_t(spark, folder))[0].select(*changes.CHANGE_COLUMNS)
+
+
+def reactivate(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.reactivate(_t(spark, folder)).select(*changes.CHANGE_COLUMNS)
+
+
+def end_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.end_subscriptions(_t(spark, folder))[0].select(*changes.CHANGE_COLUMNS)
+
+
+def expire_past_due(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.expire_past_due(_t(spark, folder)).select(*changes.CHANGE_COLUMNS)
+
+
+def derive_history(spark: SparkSession, folder: str) -> DataFrame:
+    t = _t(spark, folder)
+    return changes.derive_history(t.subscriptions, changes.expire_past_due(t))
+
+
+def append_history(spark: SparkSession, folder: str) -> DataFrame:
+    return events.payment_history(_t(spark, folder))
+
+
+def set_device_owner(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.set_device_owner(_t(spark, folder))
+
+
+def remove_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.remove_ownership(_t(spark, folder))
+
+
+def purge_events(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.purge_events(_t(spark, folder)).select(
+        "id", "stripe_event_id", "processed", "error_message", "created_at")
+
+
+def cascade_delete(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.cascade_delete(_t(spark, folder))[1]
+
+
+def patch_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.patch_accounts(_t(spark, folder))[0].select(
+        "id", "devicelimit", "disabled", "attributes")
+
+
+def provision_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    return events.provision_accounts(_t(spark, folder))
+
+
+# Billing events.
+def ingest_webhook_events(spark: SparkSession, folder: str) -> DataFrame:
+    return events.ingested(_t(spark, folder))
+
+
+def route_events(spark: SparkSession, folder: str) -> DataFrame:
+    return events.route_events(_t(spark, folder))
+
+
+def event_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return events.event_ledger(_t(spark, folder)).select(*events.LEDGER_COLUMNS)
+
+
+def provider_objects(spark: SparkSession, folder: str) -> DataFrame:
+    return events.provider_objects(_t(spark, folder))
+
+
+def on_checkout_completed(spark: SparkSession, folder: str) -> DataFrame:
+    return events.on_checkout_completed(_t(spark, folder))
+
+
+def on_subscription_created(spark: SparkSession, folder: str) -> DataFrame:
+    return events.on_subscription_created(_t(spark, folder))
+
+
+def on_subscription_updated(spark: SparkSession, folder: str) -> DataFrame:
+    return events.on_subscription_updated(_t(spark, folder))
+
+
+def on_subscription_deleted(spark: SparkSession, folder: str) -> DataFrame:
+    return events.on_subscription_deleted(_t(spark, folder))
+
+
+def on_payment_failed(spark: SparkSession, folder: str) -> DataFrame:
+    return events.on_payment_failed(_t(spark, folder))
+
+
+def on_payment_succeeded(spark: SparkSession, folder: str) -> DataFrame:
+    return events.on_payment_succeeded(_t(spark, folder))
+
+
+def resolve_price(spark: SparkSession, folder: str) -> DataFrame:
+    return events.resolve_price(_t(spark, folder))
+
+
+def resolve_user(spark: SparkSession, folder: str) -> DataFrame:
+    return events.resolve_user(_t(spark, folder))
+
+
+def subscription_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    return events.subscription_as_of(_t(spark, folder))
+
+
+# Requests.
+def validate_checkout_requests(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.validate_checkout_requests(_t(spark, folder))
+
+
+def resolve_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.resolve_plan(_t(spark, folder))
+
+
+def request_quota_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.request_quota_audit(_t(spark, folder))

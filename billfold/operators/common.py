@@ -46,7 +46,7 @@ def access_counts(access: DataFrame, key: str = "userid", name: str = "accessibl
 
 
 def first_live(subscriptions: DataFrame, cols: list[str]) -> DataFrame:
-    """Each user's live subscription with the lowest id, as ``userid`` plus ``cols``.
+    """Each user's live subscription with the lowest id: ``userid``, ``sub_id`` and ``cols``.
 
     ``min_by`` is an ordinary aggregate, so it combines map-side and needs no
     window over a user's rows.
@@ -54,7 +54,8 @@ def first_live(subscriptions: DataFrame, cols: list[str]) -> DataFrame:
     picked = F.min_by(F.struct(*[F.col(c) for c in ["id", *cols]]), F.col("id")).alias("first")
     return (subscriptions.filter(is_live("status"))
             .groupBy("userid").agg(picked)
-            .select("userid", *[F.col(f"first.{c}").alias(c) for c in ["id", *cols]]))
+            .select("userid", F.col("first.id").alias("sub_id"),
+                    *[F.col(f"first.{c}").alias(c) for c in cols]))
 
 
 def with_zero(df: DataFrame, *cols: str) -> DataFrame:

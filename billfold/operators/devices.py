@@ -136,7 +136,7 @@ def can_add_device(t: Tables) -> DataFrame:
     rows = with_zero(rows, "owned")
     limit = F.col("device_limit").cast("bigint")
     owned = F.col("owned")
-    no_sub = F.col("id").isNull()
+    no_sub = F.col("sub_id").isNull()
     full = owned >= limit
     return rows.select(
         "userid",
