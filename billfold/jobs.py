@@ -363,3 +363,57 @@ def resolve_plan(spark: SparkSession, folder: str) -> DataFrame:
 
 def request_quota_audit(spark: SparkSession, folder: str) -> DataFrame:
     return requests.request_quota_audit(_t(spark, folder))
+
+
+# Multi-step jobs and streams.
+def replay_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+    from billfold.plans import replay
+    return replay.replay_billing_events(_t(spark, folder))
+
+
+def run_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    from billfold.plans.backfill_run import run_backfill as run
+    return run(_t(spark, folder)).report
+
+
+def publish_billing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the migrated tables and the merged ledger as one committed batch and
+    return the rows of each table in the newest committed batch."""
+    from billfold.plans.backfill_run import run_backfill as run
+    from billfold.session import work_dir
+    from billfold.sources.sinks import latest_batch, publish, read_published
+
+    t = _t(spark, folder)
+    migrated = run(t).tables
+    tables = {"subscriptions": migrated.subscriptions, "accounts": migrated.accounts,
+              "subscription_history": migrated.subscription_history,
+              "device_ownership": migrated.device_ownership,
+              "stripe_events": events.event_ledger(t)}
+    root = work_dir(spark, "published")
+    publish(spark, root, 1, tables)
+    batch = latest_batch(spark, root)
+    out = None
+    for name in tables:
+        part = read_published(spark, root, name, batch).agg(
+            F.lit(batch).cast("bigint").alias("batch_id"), F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"))
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def stream_billing_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Fold the landed webhook deliveries as a stream; returns the newest published
+    subscriptions table."""
+    from billfold.session import work_dir
+    from billfold.streaming import billing_stream
+
+    out = billing_stream.run_to_end(_t(spark, folder), folder, work_dir(spark, "billing-stream"))
+    return out["subscriptions"]
+
+
+def stream_request_quota(spark: SparkSession, folder: str) -> DataFrame:
+    """The request-quota audit over the access log read as a stream."""
+    from billfold.session import work_dir
+    from billfold.streaming import quota_stream
+
+    return quota_stream.run_to_end(spark, folder, work_dir(spark, "quota-stream"))

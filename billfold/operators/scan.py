@@ -25,30 +25,40 @@ def _order_struct(order_cols: list[str]) -> Column:
 
 
 def carry_forward(df: DataFrame, key: str, bucket: str, order_cols: list[str],
-                  value_cols: list[str], include_current: bool = True) -> DataFrame:
+                  value_cols: list[str], include_current: bool = True,
+                  both: bool = False) -> DataFrame:
     """For each row, the last non-NULL value of each ``value_cols`` column at or before
-    it (or strictly before it when ``include_current`` is false), per ``key`` in
-    ``order_cols`` order.  Adds ``<col>__last`` columns.
+    it (``<col>__last``), per ``key`` in ``order_cols`` order.  With
+    ``include_current`` false the row itself is left out; with ``both`` the
+    result also has ``<col>__before``, the value strictly before the row.
 
     ``bucket`` must not decrease along ``order_cols`` within a key (a time slice
-    of the leading order column does this).
+    of the leading order column does this), and ``order_cols`` must order a
+    key's rows without ties.
     """
     order = _order_struct(order_cols)
     # Last non-NULL value of each column within each (key, bucket) group.
     summary = df.groupBy(key, bucket).agg(*[
-        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"{c}__b") for c in value_cols])
+        F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"{c}__b")
+        for c in value_cols])
     # The value carried into each bucket: the last non-NULL value of earlier buckets.
     earlier = Window.partitionBy(key).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
     carried = summary.select(key, bucket, *[
         F.last(F.col(f"{c}__b"), ignorenulls=True).over(earlier).alias(f"{c}__in")
         for c in value_cols])
-    end = Window.currentRow if include_current else -1
-    inside = (Window.partitionBy(key, bucket).orderBy(*order_cols)
-              .rowsBetween(Window.unboundedPreceding, end))
+    inside = Window.partitionBy(key, bucket).orderBy(*order_cols)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    prior = inside.rowsBetween(Window.unboundedPreceding, -1)
     out = df.join(carried, [key, bucket], "left")
-    out = out.withColumns({
-        f"{c}__last": F.coalesce(F.last(F.col(c), ignorenulls=True).over(inside), F.col(f"{c}__in"))
-        for c in value_cols})
+    cols = {}
+    for c in value_cols:
+        carried_in = F.col(f"{c}__in")
+        before = F.coalesce(F.last(F.col(c), ignorenulls=True).over(prior), carried_in)
+        at = F.coalesce(F.last(F.col(c), ignorenulls=True).over(upto), carried_in)
+        cols[f"{c}__last"] = at if include_current else before
+        if both:
+            cols[f"{c}__before"] = before
+    out = out.withColumns(cols)
     return out.drop(*[f"{c}__in" for c in value_cols])
 
 

@@ -42,3 +42,35 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if not value:
         value = spark.sparkContext.getCheckpointDir()
     return value or None
+
+
+def materialize(df):
+    """Compute ``df`` once for several consumers.
+
+    With a checkpoint folder configured, the frame is checkpointed there, which
+    also cuts its lineage so a lost executor does not replay the whole plan;
+    otherwise it is persisted in memory and on disk, and lost blocks are
+    recomputed from lineage.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if checkpoint_dir(spark):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one job's outputs and stream checkpoints.
+
+    It lives under the shared checkpoint folder the cluster names
+    (``spark.checkpoint.dir``); only a session without one, such as a local
+    test session, gets a local temporary folder.
+    """
+    import tempfile
+    import uuid
+
+    base = checkpoint_dir(spark)
+    if base:
+        return f"{base.rstrip('/')}/billfold/{name}-{uuid.uuid4().hex[:12]}"
+    return tempfile.mkdtemp(prefix=f"billfold-{name}-")

@@ -38,7 +38,7 @@ def _reason(v: Column) -> Column:
     id_kind, type_kind = _kind(v, "$.id"), _kind(v, "$.type")
     created_kind, object_kind = _kind(v, "$.created"), _kind(v, "$.data.object")
     return (F.when(v.isNull(), F.lit("not_json"))
-            .when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("not_object"))
+            .when(~F.ltrim(F.col("body")).startswith("{"), F.lit("not_object"))
             .when(F.coalesce(id_kind != "STRING", F.lit(True))
                   | (F.try_variant_get(v, "$.id", "string") == ""), F.lit("missing_id"))
             .when(F.coalesce(type_kind != "STRING", F.lit(True))
