@@ -1,7 +1,7 @@
 """Parse landed provider webhook deliveries into typed billing events.
 
-A delivery is kept when its body is a JSON object with a non-empty text
-``id`` and ``type``, an integer ``created`` and an object ``data.object``;
+A delivery is kept when its body is a JSON object with a non-empty ``id`` and
+``type``, an integer ``created`` and an object ``data.object``;
 anything else goes to a quarantine frame with a reason.  Redeliveries collapse
 to one event per id: the earliest delivery supplies the content, and the
 delivery count and first and last arrival are kept.  A checkout's
@@ -30,43 +30,51 @@ OBJECT_SCHEMA = (
 SECRET_KEYS = ("temporaryPassword",)
 
 
-def _kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+def _reason() -> Column:
+    """Why a delivery is rejected (NULL when valid), from its top-level fields as text.
 
-
-def _reason(v: Column) -> Column:
-    id_kind, type_kind = _kind(v, "$.id"), _kind(v, "$.type")
-    created_kind, object_kind = _kind(v, "$.created"), _kind(v, "$.data.object")
-    return (F.when(v.isNull(), F.lit("not_json"))
-            .when(~F.ltrim(F.col("body")).startswith("{"), F.lit("not_object"))
-            .when(F.coalesce(id_kind != "STRING", F.lit(True))
-                  | (F.try_variant_get(v, "$.id", "string") == ""), F.lit("missing_id"))
-            .when(F.coalesce(type_kind != "STRING", F.lit(True))
-                  | (F.try_variant_get(v, "$.type", "string") == ""), F.lit("missing_type"))
-            .when(~F.coalesce(created_kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT"),
-                              F.lit(False)), F.lit("bad_created"))
-            .when(~F.coalesce(object_kind.startswith("OBJECT"), F.lit(False)),
+    ``json_tuple`` yields NULLs for malformed JSON, so a truncated body fails the
+    id test even when its first fields are readable.
+    """
+    return (F.when(~F.coalesce(F.ltrim(F.col("body")).startswith("{"), F.lit(False)),
+                   F.lit("not_object"))
+            .when(F.coalesce(F.col("e_id"), F.lit("")) == "", F.lit("missing_id"))
+            .when(F.coalesce(F.col("e_type"), F.lit("")) == "", F.lit("missing_type"))
+            .when(~F.coalesce(F.col("e_created").rlike(r"^-?[0-9]{1,18}$"), F.lit(False)),
+                  F.lit("bad_created"))
+            .when(~F.coalesce(F.ltrim(F.col("e_object")).startswith("{"), F.lit(False)),
                   F.lit("missing_object")))
 
 
 def _without_secrets(obj_json: Column) -> Column:
-    """The object's JSON text with secret metadata keys removed (other keys keep types)."""
+    """The object's JSON text with secret metadata keys removed (other keys keep types).
+
+    Only objects whose text mentions a secret key are rebuilt; the rest pass
+    through as they landed.
+    """
+    mentions = None
+    for key in SECRET_KEYS:
+        hit = obj_json.contains(key)
+        mentions = hit if mentions is None else mentions | hit
     m = F.from_json(obj_json, "map<string,variant>")
     meta = F.from_json(F.to_json(m["metadata"]), "map<string,variant>")
     clean_meta = F.map_filter(meta, lambda k, v: ~k.isin(*SECRET_KEYS))
     new_meta = F.parse_json(F.to_json(clean_meta))
     rebuilt = F.map_concat(F.map_filter(m, lambda k, v: k != "metadata"),
                            F.create_map(F.lit("metadata"), new_meta))
-    return F.when(meta.isNull(), obj_json).otherwise(F.to_json(rebuilt))
+    return F.when(~mentions | meta.isNull(), obj_json).otherwise(F.to_json(rebuilt))
 
 
 def split_deliveries(webhook_events: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(valid, rejected)`` deliveries; valid rows gain ``event_id``."""
-    v = F.try_parse_json(F.col("body"))
-    checked = webhook_events.select("received_at", "body", v.alias("v")) \
-        .withColumn("reason", _reason(F.col("v")))
+    top = webhook_events.select(
+        "received_at", "body",
+        F.json_tuple(F.col("body"), "id", "type", "created", "data")
+        .alias("e_id", "e_type", "e_created", "e_data"))
+    checked = (top.select("*", F.json_tuple(F.col("e_data"), "object").alias("e_object"))
+               .withColumn("reason", _reason()))
     valid = checked.filter(F.col("reason").isNull()).select(
-        "received_at", "body", F.try_variant_get("v", "$.id", "string").alias("event_id"))
+        "received_at", "body", F.col("e_id").alias("event_id"))
     rejected = checked.filter(F.col("reason").isNotNull()).select("received_at", "body", "reason")
     return valid, rejected
 
