@@ -102,6 +102,10 @@ def plan_summary(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.plan_summary(_t(spark, folder))
 
 
+def plan_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.plan_catalog(_t(spark, folder))
+
+
 # Reports.
 def payment_issues(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_issues(_t(spark, folder))

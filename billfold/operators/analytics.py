@@ -159,3 +159,19 @@ FROM plans p LEFT JOIN subscriptions s
  AND lower(trim(s.status)) IN ('active','trialing')
 GROUP BY p.plan_id, p.name, p.device_limit, p.price
 """
+
+
+def plan_catalog(t: Tables) -> DataFrame:
+    """The plan dimension as offered: active plans with limits, features and provider
+    price ids, listed by price."""
+    return (t.plans.filter(F.coalesce(F.col("active"), F.lit(True)))
+            .select("plan_id", "name", "description", "price", "currency", "device_limit",
+                    "user_limit", "features", "stripe_price_id")
+            .orderBy("price", "plan_id"))
+
+
+PLAN_CATALOG_SQL = """
+SELECT plan_id, name, description, price, currency, device_limit, user_limit, features,
+       stripe_price_id
+FROM plans WHERE coalesce(active, true)
+"""
