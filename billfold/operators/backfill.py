@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from billfold import AS_OF
 from billfold.functions import (attr, clean_start_date, hashed_id, is_live, not_admin,
                                 parse_start_date, ts)
-from billfold.operators.common import first_live
+from billfold.operators.common import broadcast_plans, first_live
 from billfold.operators.tablecols import conform
 from billfold.sources import Tables
 
@@ -84,7 +84,7 @@ def _candidates_from_attributes(t: Tables, as_of: str) -> DataFrame:
                     .otherwise(parse_start_date(clean_start_date(raw_start))).alias("start_date"),
                     F.col("expirationtime").alias("current_period_end"),
                     F.coalesce(flag, F.lit(False)).alias("cancel_at_period_end"))
-            .join(F.broadcast(plans), F.col("plan_id") == F.col("known_plan"), "left"))
+            .join(broadcast_plans(plans, t.plans), F.col("plan_id") == F.col("known_plan"), "left"))
     return rows.withColumn(
         "device_limit",
         F.when(F.col("known_plan").isNotNull(), F.col("known_limit"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from billfold import AS_OF
 from billfold.functions import attr, hashed_id, is_active, is_live, norm, ts
 from billfold.operators import backfill
-from billfold.operators.common import first_live
+from billfold.operators.common import broadcast_plans, first_live
 from billfold.operators.scan import previous_row, time_bucket
 from billfold.operators.tablecols import conform
 from billfold.sources import Tables
@@ -96,7 +96,7 @@ def change_plan(t: Tables, commands: DataFrame | None = None,
                                F.col("device_limit").alias("cmd_limit"))
         commands = (t.accounts.select(F.col("id").alias("userid"),
                                       norm(attr("subscriptionPlan")).alias("key"))
-                    .join(F.broadcast(plans), "key", "inner")
+                    .join(broadcast_plans(plans, t.plans), "key", "inner")
                     .select("userid", F.col("cmd_plan").alias("plan_id"),
                             F.col("cmd_limit").alias("device_limit")))
     cmd = commands.select("userid", F.col("plan_id").alias("cmd_plan"),

@@ -13,13 +13,37 @@ from billfold.functions import is_live, norm
 PLAN_BROADCAST_MAX_ROWS = 10_000
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int) -> DataFrame:
-    """Hint a broadcast for ``df`` only after checking it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+# Verdicts of earlier size checks, keyed by the checked plan's semantic hash, so
+# a job that joins the same dimension several times scans it once.
+_FITS: dict[tuple[int, int], bool] = {}
+
+
+def fits(df: DataFrame, max_rows: int) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
+    key = (df.semanticHash(), max_rows)
+    if key not in _FITS:
+        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
+    return _FITS[key]
+
+
+def broadcast_bounded(df: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
+    """Hint a broadcast for ``df`` only after checking it has at most ``max_rows`` rows.
+
+    ``bound`` is a frame with at least as many rows as ``df`` (the table it was
+    filtered or grouped from); checking it instead lets derived frames share one
+    check.  Beyond the bound the planner picks the join from its own statistics.
+    """
+    if fits(df if bound is None else bound, max_rows):
         return F.broadcast(df)
     return df
 
 
+def broadcast_plans(df: DataFrame, plans: DataFrame) -> DataFrame:
+    """Broadcast ``df``, a frame derived row for row or fewer from ``plans``,
+    while the plans table stays small."""
+    return broadcast_bounded(df, PLAN_BROADCAST_MAX_ROWS, bound=plans)
+
+
 def plan_dim(plans: DataFrame) -> DataFrame:
     """Plans keyed by normalised plan id, ready to join on ``plan_key``."""
     dim = plans.select(
@@ -31,7 +55,7 @@ def plan_dim(plans: DataFrame) -> DataFrame:
         F.col("stripe_price_id").alias("plan_price_id"),
         F.col("id").alias("plan_row_id"),
     )
-    return broadcast_bounded(dim, PLAN_BROADCAST_MAX_ROWS)
+    return broadcast_plans(dim, plans)
 
 
 def owned_counts(ownership: DataFrame, key: str = "userid", name: str = "owned") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billfold.functions import epoch_ts, hashed_id, iso_millis
-from billfold.operators.common import plan_dim
+from billfold.operators.common import broadcast_plans, plan_dim
 from billfold.operators.scan import carry_forward, time_bucket
 from billfold.operators.tablecols import conform
 from billfold.sources import Tables
@@ -46,7 +46,7 @@ def resolve_price_frame(snapshots: DataFrame, plans: DataFrame) -> DataFrame:
     """Snapshots with ``price_id`` (first item) and the plan it names."""
     price = F.try_element_at(F.col("items"), F.lit(1))["price_id"]
     return (snapshots.withColumn("price_id", price)
-            .join(F.broadcast(price_plans(plans)), F.col("price_id") == F.col("price_key"), "left")
+            .join(broadcast_plans(price_plans(plans), plans), F.col("price_id") == F.col("price_key"), "left")
             .drop("price_key"))
 
 
@@ -139,7 +139,7 @@ def routed_frame(t: Tables, ev: DataFrame | None = None) -> DataFrame:
     kind = F.col("event_type")
     as_of = subscription_as_of_frame(ev, t.subscription_snapshots).select(
         "event_id", F.col("snap").alias("asof"))
-    prices = F.broadcast(price_plans(t.plans))
+    prices = broadcast_plans(price_plans(t.plans), t.plans)
     rows = (resolve_user_frame(ev, t.accounts).join(as_of, "event_id", "left"))
     plan_price = F.when(kind == CHECKOUT, F.col("asof.price_id")).otherwise(F.col("price_id"))
     rows = rows.withColumn("plan_price", plan_price) \

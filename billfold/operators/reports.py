@@ -143,6 +143,7 @@ def customer_events(t: Tables, customer: str | None = None, default_userid: int
     else:
         wanted = (t.subscriptions.filter(F.col("userid") == F.lit(default_userid).cast("bigint"))
                   .agg(F.min_by("stripe_customer_id", "id").alias("stripe_customer_id")))
+    # ``wanted`` is one row by construction (a literal or a global aggregate).
     return (t.stripe_events.join(F.broadcast(wanted), "stripe_customer_id", "left_semi")
             .select("id", "stripe_event_id", "event_type", "processed", "error_message",
                     "created_at")
