@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from billfold.functions import epoch_ts, hashed_id, iso_millis
 from billfold.operators.common import broadcast_plans, plan_dim
-from billfold.operators.scan import carry_forward, time_bucket
+from billfold.operators.scan import carry_both_ways, time_bucket
 from billfold.operators.tablecols import conform
 from billfold.sources import Tables
 from billfold.sources.webhooks import EVENT_COLUMNS, ingest_webhook_events
@@ -88,8 +88,8 @@ def subscription_as_of_frame(ev: DataFrame, snapshots: DataFrame,
     current at the event: the latest at or before ``created``, else the earliest after.
 
     An as-of join: event markers and snapshots are stacked per subscription id
-    and ordered by time; a forward and a backward carry give the snapshot before
-    and after each marker, so no event is paired with every snapshot.
+    and ordered by time; one scan carries the snapshot before and the snapshot
+    after each marker, so no event is paired with every snapshot.
     """
     snap_struct = F.struct("observed_at", "status", "price_id", "current_period_end",
                            "cancel_at_period_end", "current_period_start", "trial_start",
@@ -105,21 +105,15 @@ def subscription_as_of_frame(ev: DataFrame, snapshots: DataFrame,
              .select(F.col("subscription").alias("sub"), F.col("created").alias("at"),
                      F.lit(1).alias("kind"), "event_id",
                      F.lit(None).cast(snaps.schema["snap"].dataType).alias("snap")))
-    stacked = snaps.unionByName(marks).withColumn("micros", F.unix_micros(
-        F.col("at").cast("timestamp")))
-    # Forward: snapshots at or before the event (snapshots sort before markers at a tie).
-    fwd = stacked.withColumn("bucket", time_bucket(F.col("at"), bucket_hours))
-    fwd = carry_forward(fwd, "sub", "bucket", ["micros", "kind", "event_id"], ["snap"])
-    fwd = fwd.filter(F.col("kind") == 1).select("event_id", F.col("snap__last").alias("before"))
-    # Backward: the earliest snapshot strictly after the event.
-    bwd = stacked.withColumns({"neg": -F.col("micros"),
-                               "bucket": -time_bucket(F.col("at"), bucket_hours)})
-    bwd = carry_forward(bwd, "sub", "bucket", ["neg", "kind", "event_id"], ["snap"])
-    bwd = bwd.filter(F.col("kind") == 1).select("event_id", F.col("snap__last").alias("after"))
-    picked = fwd.join(bwd, "event_id", "inner").select(
-        "event_id", F.coalesce("before", "after").alias("snap"))
-    return (marks.select("event_id", F.col("sub").alias("subscription"))
-            .join(picked, "event_id", "left"))
+    stacked = snaps.unionByName(marks).withColumns({
+        "micros": F.unix_micros(F.col("at").cast("timestamp")),
+        "bucket": time_bucket(F.col("at"), bucket_hours)})
+    # Snapshots sort before markers at the same time, so ``snap__last`` is the
+    # latest snapshot at or before the event and ``snap__next`` the earliest after.
+    scanned = carry_both_ways(stacked, "sub", "bucket", ["micros", "kind", "event_id"], ["snap"])
+    return scanned.filter(F.col("kind") == 1).select(
+        "event_id", F.col("sub").alias("subscription"),
+        F.coalesce("snap__last", "snap__next").alias("snap"))
 
 
 def subscription_as_of(t: Tables) -> DataFrame:

@@ -62,6 +62,42 @@ def carry_forward(df: DataFrame, key: str, bucket: str, order_cols: list[str],
     return out.drop(*[f"{c}__in" for c in value_cols])
 
 
+def carry_both_ways(df: DataFrame, key: str, bucket: str, order_cols: list[str],
+                    value_cols: list[str]) -> DataFrame:
+    """For each row, the last non-NULL value of each ``value_cols`` column at or before
+    it (``<col>__last``) and the first non-NULL value strictly after it
+    (``<col>__next``), per ``key`` in ``order_cols`` order.
+
+    One pass serves both directions: a single summary row per (key, bucket) holds
+    each group's first and last value, and one window over the summaries and one
+    inside each group give both carries.  ``bucket`` and ``order_cols`` follow the
+    rules of :func:`carry_forward`.
+    """
+    order = _order_struct(order_cols)
+    summary = df.groupBy(key, bucket).agg(*[
+        agg(F.col(c), F.when(F.col(c).isNotNull(), order)).alias(f"{c}__{tag}")
+        for c in value_cols for agg, tag in ((F.max_by, "b"), (F.min_by, "f"))])
+    by_bucket = Window.partitionBy(key).orderBy(bucket)
+    earlier = by_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    later = by_bucket.rowsBetween(1, Window.unboundedFollowing)
+    carried = summary.select(key, bucket, *[
+        col for c in value_cols for col in (
+            F.last(F.col(f"{c}__b"), ignorenulls=True).over(earlier).alias(f"{c}__in"),
+            F.first(F.col(f"{c}__f"), ignorenulls=True).over(later).alias(f"{c}__out"))])
+    inside = Window.partitionBy(key, bucket).orderBy(*order_cols)
+    upto = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    after = inside.rowsBetween(1, Window.unboundedFollowing)
+    out = df.join(carried, [key, bucket], "left")
+    cols = {}
+    for c in value_cols:
+        cols[f"{c}__last"] = F.coalesce(F.last(F.col(c), ignorenulls=True).over(upto),
+                                        F.col(f"{c}__in"))
+        cols[f"{c}__next"] = F.coalesce(F.first(F.col(c), ignorenulls=True).over(after),
+                                        F.col(f"{c}__out"))
+    return out.withColumns(cols).drop(*[f"{c}__{tag}" for c in value_cols
+                                        for tag in ("in", "out")])
+
+
 def previous_row(df: DataFrame, key: str, bucket: str, order_cols: list[str],
                  value_cols: list[str]) -> DataFrame:
     """For each row, the ``value_cols`` of the row just before it per ``key`` in

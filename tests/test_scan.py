@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from billfold.operators.scan import carry_forward, previous_row
+from billfold.operators.scan import carry_both_ways, carry_forward, previous_row
 
 
 def _rows(n=600, seed=7):
@@ -44,3 +44,18 @@ def test_previous_row_keeps_nulls_of_the_previous_row(spark):
                      F.lag("seq").over(w).alias("seq__prev"))
     cols = ["key", "t", "seq", "v__prev", "seq__prev"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_carry_both_ways_equals_window(spark):
+    df = spark.createDataFrame(_rows(500, seed=11), "key STRING, t INT, seq INT, v INT") \
+        .withColumn("bucket", F.floor(F.col("t") / 61))
+    got = carry_both_ways(df, "key", "bucket", ["t", "seq"], ["v"])
+    w = Window.partitionBy("key").orderBy("t", "seq")
+    want = df.select(
+        "key", "t", "seq",
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        .alias("v__last"),
+        F.first("v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+        .alias("v__next"))
+    cols = ["key", "t", "seq", "v__last", "v__next"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
