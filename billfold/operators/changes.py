@@ -15,7 +15,7 @@ from billfold import AS_OF
 from billfold.functions import attr, hashed_id, is_active, is_live, norm, ts
 from billfold.operators import backfill
 from billfold.operators.common import broadcast_plans, first_live
-from billfold.operators.scan import previous_row, time_bucket
+from billfold.operators.scan import previous_row, split_hot_buckets
 from billfold.operators.tablecols import conform
 from billfold.sources import Tables
 
@@ -241,7 +241,8 @@ def upsert_subscriptions(t: Tables, commands: DataFrame,
     """
     cmds = commands.withColumns({
         "cancel_at_period_end": F.coalesce(F.col("cancel_at_period_end"), F.lit(False)),
-        "bucket": time_bucket(F.col("at"), bucket_hours), "step": F.lit(True)})
+        "step": F.lit(True)})
+    cmds = split_hot_buckets(cmds, "userid", "at", bucket_hours)
     target = (t.subscriptions.groupBy("userid")
               .agg(F.min_by(F.struct("id", "status", "plan_id", "start_date", "created_at",
                                      "ended_at", "user_limit"), F.col("id")).alias("row")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from billfold.functions import epoch_ts, hashed_id, iso_millis
 from billfold.operators.common import broadcast_plans, plan_dim
-from billfold.operators.scan import carry_both_ways, time_bucket
+from billfold.operators.scan import carry_both_ways, split_hot_buckets
 from billfold.operators.tablecols import conform
 from billfold.sources import Tables
 from billfold.sources.webhooks import EVENT_COLUMNS, ingest_webhook_events
@@ -105,9 +105,8 @@ def subscription_as_of_frame(ev: DataFrame, snapshots: DataFrame,
              .select(F.col("subscription").alias("sub"), F.col("created").alias("at"),
                      F.lit(1).alias("kind"), "event_id",
                      F.lit(None).cast(snaps.schema["snap"].dataType).alias("snap")))
-    stacked = snaps.unionByName(marks).withColumns({
-        "micros": F.unix_micros(F.col("at").cast("timestamp")),
-        "bucket": time_bucket(F.col("at"), bucket_hours)})
+    stacked = split_hot_buckets(snaps.unionByName(marks), "sub", "at", bucket_hours) \
+        .withColumn("micros", F.unix_micros(F.col("at").cast("timestamp")))
     # Snapshots sort before markers at the same time, so ``snap__last`` is the
     # latest snapshot at or before the event and ``snap__next`` the earliest after.
     scanned = carry_both_ways(stacked, "sub", "bucket", ["micros", "kind", "event_id"], ["snap"])

@@ -2,9 +2,10 @@
 
 A plain ``Window.partitionBy(key).orderBy(t)`` sends every row of a key to one
 task.  Here rows are split into (key, bucket) groups, where the bucket is a
-coarse time slice.  The window runs inside each group, and the value carried in
-from earlier buckets comes from one summary row per (key, bucket), so only that
-small summary table is scanned per key.
+coarse time slice, cut finer where one group would hold too many rows.  The
+window runs inside each group, and the value carried in from earlier buckets
+comes from one summary row per (key, bucket), so only that small summary table
+is scanned per key.
 
 Both scans below are exact: the result equals the single-window version.
 """
@@ -14,10 +15,36 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A (key, time bucket) group with more rows than this is cut into equal time slices.
+HOT_GROUP_ROWS = 1_000_000
+# Slices per bucket never exceed this, so a slice id fits beside its bucket id.
+MAX_SLICES = 4096
 
-def time_bucket(col: Column, hours: int) -> Column:
-    """A coarse time slice of ``col`` (``hours`` wide), used as a scan bucket."""
-    return F.floor(F.unix_seconds(col.cast("timestamp")) / F.lit(3600 * int(hours))).cast("bigint")
+
+def split_hot_buckets(df: DataFrame, key: str, at: str, hours: int,
+                      max_rows: int = HOT_GROUP_ROWS, name: str = "bucket") -> DataFrame:
+    """Add ``name``: a scan bucket of ``at`` per ``key`` that no group outgrows.
+
+    Rows fall in ``hours``-wide time buckets; a (key, bucket) holding more than
+    ``max_rows`` rows is cut into ``ceil(rows / max_rows)`` equal time slices (at
+    most ``MAX_SLICES``).  The result still never decreases along ``at`` within a
+    key, as the scans require.  The list of hot groups is small by construction
+    (at most ``total rows / max_rows``) and is joined without a hint, so adaptive
+    execution broadcasts it once its real size is known.
+    """
+    width = 3600 * int(hours) * 1_000_000
+    micros = F.unix_micros(F.col(at).cast("timestamp"))
+    base = df.withColumn("__coarse", F.floor(micros / F.lit(width)).cast("bigint"))
+    hot = (base.groupBy(key, "__coarse").agg(F.count(F.lit(1)).alias("__n"))
+           .filter(F.col("__n") > F.lit(max_rows))
+           .select(key, "__coarse", F.least(F.ceil(F.col("__n") / F.lit(max_rows)),
+                                            F.lit(MAX_SLICES)).cast("bigint").alias("__parts")))
+    rows = base.join(hot, [key, "__coarse"], "left")
+    offset = micros - F.col("__coarse") * F.lit(width)
+    piece = F.coalesce(F.floor(offset * F.col("__parts") / F.lit(width)).cast("bigint"),
+                       F.lit(0).cast("bigint"))
+    return (rows.withColumn(name, F.col("__coarse") * F.lit(MAX_SLICES) + piece)
+            .drop("__coarse", "__parts"))
 
 
 def _order_struct(order_cols: list[str]) -> Column:

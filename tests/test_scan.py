@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from billfold.operators.scan import carry_both_ways, carry_forward, previous_row
+from billfold.operators.scan import carry_both_ways, carry_forward, previous_row, split_hot_buckets
 
 
 def _rows(n=600, seed=7):
@@ -59,3 +59,24 @@ def test_carry_both_ways_equals_window(spark):
         .alias("v__next"))
     cols = ["key", "t", "seq", "v__last", "v__next"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_split_hot_buckets_keeps_scans_exact(spark):
+    # Tiny group limit, so the hot key's buckets are cut into many slices.
+    df = spark.createDataFrame(_rows(700, seed=5), "key STRING, t INT, seq INT, v INT") \
+        .withColumn("at", F.timestamp_seconds(F.col("t") * 60))
+    cut = split_hot_buckets(df, "key", "at", hours=24, max_rows=6)
+    sizes = cut.groupBy("key", "bucket").count().agg(F.max("count")).first()[0]
+    plain = split_hot_buckets(df, "key", "at", hours=24, max_rows=10**9)
+    assert sizes < plain.groupBy("key", "bucket").count().agg(F.max("count")).first()[0]
+    assert cut.count() == df.count()
+    got = carry_both_ways(cut, "key", "bucket", ["t", "seq"], ["v"])
+    w = Window.partitionBy("key").orderBy("t", "seq")
+    want = df.select(
+        "key", "t", "seq",
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        .alias("v__last"),
+        F.first("v", ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+        .alias("v__next"))
+    cols = ["key", "t", "seq", "v__last", "v__next"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
