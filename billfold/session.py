@@ -17,12 +17,22 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "billfold",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create or reuse a session with billfold's settings."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = None, app: str = "billfold",
+                  shuffle_partitions: int | None = None,
+                  extra: dict | None = None) -> SparkSession:
+    """Create or reuse a session with billfold's settings.
+
+    ``master`` and ``shuffle_partitions`` are left to the cluster unless given.
+    On a cluster, size ``spark.sql.shuffle.partitions`` for the largest shuffle
+    (about its bytes / 128 MB); adaptive execution merges partitions that turn
+    out small and splits skewed ones.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
