@@ -3,6 +3,8 @@ each user's first live subscription."""
 
 from __future__ import annotations
 
+import weakref
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +15,17 @@ from billfold.functions import is_live, norm
 PLAN_BROADCAST_MAX_ROWS = 10_000
 
 
-# Verdicts of earlier size checks, keyed by the checked plan's semantic hash, so
-# a job that joins the same dimension several times scans it once.
-_FITS: dict[tuple[int, int], bool] = {}
+# Verdicts of earlier size checks per checked frame, so a job that joins the same
+# loaded dimension several times scans it once; a fresh load is checked again.
+_FITS: "weakref.WeakKeyDictionary[DataFrame, dict[int, bool]]" = weakref.WeakKeyDictionary()
 
 
 def fits(df: DataFrame, max_rows: int) -> bool:
     """Whether ``df`` has at most ``max_rows`` rows; reads at most ``max_rows + 1``."""
-    key = (df.semanticHash(), max_rows)
-    if key not in _FITS:
-        _FITS[key] = df.limit(max_rows + 1).count() <= max_rows
-    return _FITS[key]
+    verdicts = _FITS.setdefault(df, {})
+    if max_rows not in verdicts:
+        verdicts[max_rows] = df.limit(max_rows + 1).count() <= max_rows
+    return verdicts[max_rows]
 
 
 def broadcast_bounded(df: DataFrame, max_rows: int, bound: DataFrame | None = None) -> DataFrame:
