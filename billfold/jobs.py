@@ -106,6 +106,10 @@ def plan_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.plan_catalog(_t(spark, folder))
 
 
+def billed_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.billed_revenue_by_month(_t(spark, folder))
+
+
 # Reports.
 def payment_issues(spark: SparkSession, folder: str) -> DataFrame:
     return reports.payment_issues(_t(spark, folder))

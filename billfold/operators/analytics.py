@@ -175,3 +175,68 @@ SELECT plan_id, name, description, price, currency, device_limit, user_limit, fe
        stripe_price_id
 FROM plans WHERE coalesce(active, true)
 """
+
+
+def billed_revenue_by_month(t: Tables) -> DataFrame:
+    """Invoices paid and failed per calendar month, from the payment rows of the
+    subscription history, in the provider's minor currency units.
+
+    A redelivered payment event logs its invoice more than once, so each invoice
+    counts once per outcome, at its earliest row and with that row's readable
+    amount; a row without an invoice id counts on its own.  ``unreadable_amounts``
+    counts invoices whose amount could not be read (missing or malformed metadata).
+    Two partial aggregates, per invoice and then per month, so a hot invoice or
+    month is combined map-side.
+    """
+    meta = F.col("metadata")
+    amount = F.get_json_object(meta, "$.amount").try_cast("bigint")
+    invoice = F.coalesce(F.get_json_object(meta, "$.invoiceId"),
+                         F.concat(F.lit("row:"), F.col("id").cast("string")))
+    first = F.struct("created_at", "id")
+    per_invoice = (t.subscription_history
+                   .filter(F.col("event_type").isin("payment_succeeded", "payment_failed"))
+                   .select("event_type", "userid", "created_at", "id",
+                           invoice.alias("invoice"), amount.alias("amount"))
+                   .groupBy("event_type", "invoice")
+                   .agg(F.min("created_at").alias("first_at"),
+                        F.min_by("userid", first).alias("userid"),
+                        F.min_by("amount", F.when(F.col("amount").isNotNull(), first))
+                        .alias("amount")))
+    paid = F.col("event_type") == "payment_succeeded"
+    return (per_invoice.groupBy(F.date_format("first_at", "yyyy-MM").alias("month"))
+            .agg(F.count_if(paid).alias("paid_invoices"),
+                 F.coalesce(F.sum(F.when(paid, F.col("amount"))), F.lit(0).cast("bigint"))
+                 .alias("collected_amount"),
+                 F.count_distinct(F.when(paid, F.col("userid"))).alias("paying_accounts"),
+                 F.count_if(~paid).alias("failed_invoices"),
+                 F.coalesce(F.sum(F.when(~paid, F.col("amount"))), F.lit(0).cast("bigint"))
+                 .alias("failed_amount"),
+                 F.count_if(F.col("amount").isNull()).alias("unreadable_amounts"))
+            .orderBy("month"))
+
+
+BILLED_REVENUE_BY_MONTH_SQL = """
+WITH rows AS (
+  SELECT event_type, userid, created_at, id,
+         coalesce(CASE WHEN json_valid(metadata) THEN metadata ->> '$.invoiceId' END,
+                  'row:' || CAST(id AS VARCHAR)) AS invoice,
+         TRY_CAST(CASE WHEN json_valid(metadata) THEN metadata ->> '$.amount' END AS BIGINT)
+           AS amount
+  FROM subscription_history
+  WHERE event_type IN ('payment_succeeded', 'payment_failed')),
+inv AS (
+  SELECT event_type, invoice, min(created_at) AS first_at,
+         arg_min(userid, (created_at, id)) AS userid,
+         arg_min(amount, (created_at, id)) FILTER (WHERE amount IS NOT NULL) AS amount
+  FROM rows GROUP BY event_type, invoice)
+SELECT strftime(first_at, '%Y-%m') AS month,
+       count(*) FILTER (WHERE event_type = 'payment_succeeded') AS paid_invoices,
+       coalesce(sum(amount) FILTER (WHERE event_type = 'payment_succeeded'), 0)::BIGINT
+         AS collected_amount,
+       count(DISTINCT userid) FILTER (WHERE event_type = 'payment_succeeded') AS paying_accounts,
+       count(*) FILTER (WHERE event_type = 'payment_failed') AS failed_invoices,
+       coalesce(sum(amount) FILTER (WHERE event_type = 'payment_failed'), 0)::BIGINT
+         AS failed_amount,
+       count(*) FILTER (WHERE amount IS NULL) AS unreadable_amounts
+FROM inv GROUP BY 1
+"""
