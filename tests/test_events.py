@@ -145,6 +145,8 @@ def test_subscription_as_of_matches_brute_force(spark, sf001):
 
 
 def test_validate_checkout_requests_lists_every_reason(spark):
+    # Made-up requests: the password, the bad email and the cut-off metadata are
+    # invented for the test.
     rows = [
         {"request_id": 1, "kind": "checkout", "plan_id": "basic", "email": "A@B.io",
          "metadata": json.dumps({"source": "web", "planId": "x", "temporaryPassword": "p"})},
