@@ -1,0 +1,78 @@
+"""Token ids of the pieces a Python process has met, looked up for whole texts at once."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+
+import numpy as np
+
+# Pieces remembered in a process, and those looked up at a time.
+REMEMBERED, STEP = 400_000, 100_000
+
+
+def gather(flat: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """``flat[s:s + n]`` of every (s, n), one after another."""
+    ends = np.cumsum(length)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.repeat(start - ends + length, length) + np.arange(total)]
+
+
+class PieceStore:
+    """Encodes each distinct piece once; forgets all when it holds too many.
+
+    ``encode`` takes a list of pieces and gives their ids in one flat array and the
+    number of ids of each.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
+        self.encode = encode
+        self.forget()
+
+    def forget(self) -> None:
+        self.index: dict[str, int] = {}
+        self.ids = np.zeros(0, np.int32)
+        self.start = np.zeros(0, np.int64)
+        self.length = np.zeros(0, np.int64)
+
+    def look_up(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the given pieces in order, and how many each has."""
+        if new := [p for p in dict.fromkeys(pieces) if p not in self.index]:
+            if self.index and len(self.index) + len(new) > REMEMBERED:
+                self.forget()
+                new = list(dict.fromkeys(pieces))
+            ids, length = self.encode(new)
+            self.index.update(zip(new, range(len(self.index), len(self.index) + len(new))))
+            self.start = np.append(self.start, len(self.ids) + np.cumsum(length) - length)
+            self.length = np.append(self.length, length)
+            self.ids = np.append(self.ids, ids.astype(np.int32))
+        at = np.fromiter(map(self.index.__getitem__, pieces), np.int64, len(pieces))
+        return gather(self.ids, self.start[at], self.length[at]), self.length[at]
+
+    def encode_texts(self, texts: Iterable[Iterable[list[str]]], count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of ``count`` texts, each given as lists of pieces: all ids in a row, and each text's number.
+
+        Pieces are looked up some 100,000 at a time, across short texts and within long ones.
+        """
+        sizes, out = np.zeros(count, np.int64), []
+        waiting: list[str] = []
+        owners: list[int] = []
+        taken: list[int] = []
+
+        def flush() -> None:
+            ids, length = self.look_up(waiting)
+            ends = np.append(0, np.cumsum(length))[np.append(0, np.cumsum(taken))]
+            np.add.at(sizes, owners, np.diff(ends))
+            out.append(ids)
+            for x in (waiting, owners, taken):
+                x.clear()
+
+        for i, steps in enumerate(texts):
+            for pieces in steps:
+                waiting += pieces
+                owners.append(i)
+                taken.append(len(pieces))
+                if len(waiting) >= STEP:
+                    flush()
+        if waiting:
+            flush()
+        return (np.concatenate(out) if out else np.zeros(0, np.int32)), sizes
