@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.llm.words import NOT_BLANK, slabs
+from billfold.llm.words import NOT_BLANK, mix, slabs
 
 WINDOWS = "bucket int, ids array<bigint>, salts binary, counts binary, low binary, high binary, hashes binary"
 MARKS = "id bigint, salt int, places binary"
@@ -28,6 +28,7 @@ KEPT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, en
 # Bytes of a hash that are sent; its bucket stands for the highest bits.
 HASH_BYTES = 7
 SLAB = 8 << 20
+_NO_HASHES = np.zeros(0, np.uint64)
 
 
 def split_repeats(hashes: np.ndarray, ids: np.ndarray, salts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -98,18 +99,33 @@ def hashed_windows(docs: DataFrame, size: int, buckets: int) -> DataFrame:
     return docs.mapInArrow(pack, WINDOWS)
 
 
-def _mark(table: pa.Table) -> pa.Table:
-    """Repeated windows of one bucket, a row for each document."""
-    rows = [_unpack(row) for row in table.drop_columns("bucket").to_pylist()]
-    known = [r[1:] for r in rows if not len(r[0])]
-    fresh = [np.concatenate(c) for c in zip(*(r for r in rows if len(r[0])))]
-    if fresh:
-        _, later = split_repeats(*fresh)
-        known.append(tuple(c[later] for c in fresh[1:]))
-    ids, salts, places = (np.concatenate(c) for c in zip(*known))
-    order = np.lexsort((salts, ids))
+def _mark(buckets: int):
+    def mark(table: pa.Table) -> pa.Table:
+        """Repeated windows of one bucket of hashes, packed by bucket of their documents."""
+        rows = [_unpack(row) for row in table.drop_columns("bucket").to_pylist()]
+        known = [r[1:] for r in rows if not len(r[0])]
+        fresh = [np.concatenate(c) for c in zip(*(r for r in rows if len(r[0])))]
+        if fresh:
+            _, later = split_repeats(*fresh)
+            known.append(tuple(c[later] for c in fresh[1:]))
+        ids, salts, places = (np.concatenate(c) for c in zip(*known))
+        bucket = (mix(ids.view(np.uint64) ^ salts.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((places, salts, ids, bucket))
+        ids, salts, places, bucket = ids[order], salts[order], places[order], bucket[order]
+        opens = np.append(True, (ids[1:] != ids[:-1]) | (salts[1:] != salts[:-1]))[:len(ids)]
+        text, cuts = np.cumsum(opens) - 1, np.searchsorted(bucket, np.arange(buckets + 1))
+        return _arrow([_pack(k, ids[opens], salts[opens], text[a:b], places[a:b], _NO_HASHES)
+                       for k, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b], WINDOWS)
+
+    return mark
+
+
+def _gather(table: pa.Table) -> pa.Table:
+    """The repeated windows of one bucket of documents, a row for each."""
+    _, ids, salts, places = (np.concatenate(c) for c in zip(*map(_unpack, table.drop_columns("bucket").to_pylist())))
+    order = np.lexsort((places, salts, ids))
     ids, salts, places = ids[order], salts[order], places[order].astype("<i4")
-    edges = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (salts[1:] != salts[:-1]))[:len(ids)])
+    edges = np.flatnonzero(np.append(True, (ids[1:] != ids[:-1]) | (salts[1:] != salts[:-1])))
     return _arrow([{"id": int(ids[a]), "salt": int(salts[a]), "places": places[a:b].tobytes()}
                    for a, b in zip(edges, np.append(edges[1:], len(ids)))], MARKS)
 
@@ -123,7 +139,7 @@ def _keep(size: int):
             words = (text.as_py() or "").encode().split()
             runs = []
             if marks.is_valid:
-                at = np.unique(np.frombuffer(b"".join(marks.as_py()), "<i4")).astype(np.int64)
+                at = np.unique(np.frombuffer(marks.as_py(), "<i4")).astype(np.int64)
                 opens = np.flatnonzero(np.append(True, np.diff(at) > size))
                 runs = list(zip(at[opens].tolist(), (at[np.append(opens[1:], len(at)) - 1] + size).tolist()))
             removed = sum(b - a for a, b in runs)
@@ -148,8 +164,8 @@ def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None)
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)).alias("id"), F.hash("text").alias("salt"))
     marks = (hashed_windows(docs.select("id", "salt", "text"), size, buckets)
-             .groupBy("bucket").applyInArrow(_mark, MARKS)
-             .groupBy("id", "salt").agg(F.collect_list("places").alias("places")))  # at most a document's windows
+             .groupBy("bucket").applyInArrow(_mark(buckets), WINDOWS)
+             .groupBy("bucket").applyInArrow(_gather, MARKS))
     return (docs.join(marks, ["id", "salt"], "left")
             .select("doc_id", F.arrow_udf(_keep(size), KEPT)("text", "places").alias("k")).select("doc_id", "k.*"))
 
