@@ -58,8 +58,11 @@ def _matches(text: Column, number: int) -> Column:
     rows = F.transform(F.arrays_zip(gaps.alias("gap"), found.alias("size"), values.alias("value")),
                        lambda m, i: F.struct(F.lit(number).alias("kind"), i.alias("i"), m["gap"].alias("gap"),
                                              m["size"].alias("size"), m["value"].alias("value")))
-    hinted = text.rlike(MIXED) if name == "secret" else reduce(or_, (F.col("lower").contains(h) for h in hints), F.lit(not hints))
-    return F.when(hinted & text.rlike(pattern), rows).otherwise(F.array().cast(
+    if name == "secret":  # long words are common, mixed ones are not
+        present = text.rlike(MIXED) & F.exists(F.regexp_extract_all(text, regex, F.lit(1)), lambda v: _mixed_length(v) > 0)
+    else:
+        present = reduce(or_, (F.col("lower").contains(h) for h in hints), F.lit(not hints)) & text.rlike(pattern)
+    return F.when(present, rows).otherwise(F.array().cast(
         "array<struct<kind: int, i: int, gap: int, size: int, value: int>>"))
 
 
