@@ -1,7 +1,7 @@
 """Link documents whose sets of word shingles are alike, and group what is linked.
 
-Equal sets are one node.  Two sets that are alike share one of the rarest shingles of
-each, their prefixes; documents that do so, directly or through others, form a
+Equal sets are one node.  Two sets that are alike share several of the rarest shingles
+of each, their prefixes; documents that do so, directly or through others, form a
 cluster.  Within a cluster each set's prefix is lengthened as far as that pays: with k
 more shingles, other sets must share k + 1 of them before they are compared in full.
 
@@ -27,6 +27,9 @@ MOST_SHARED = 6
 # Shingles of one comparison task; larger clusters are compared block against block.
 BLOCK_SHINGLES = 4_000_000
 LINKS = "a bigint, b bigint"
+# Sets of a shingle up to which all their pairs are counted, and the count of a pair beyond.
+NARROW, ALWAYS = 16, 1 << 20
+NODES, WIDE, PAIRS = range(3)
 
 
 def shingle_sets(slab: Slab, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -85,20 +88,68 @@ def overlap(size: np.ndarray, percent: int) -> np.ndarray:
     return -(-size * percent // 100)
 
 
-def _stars(tokens: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each token its first node, and edges from there to its other nodes."""
+def _meetings(tokens: np.ndarray, nodes: np.ndarray, wide: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """What the nodes of each token have in common with each other.
+
+    Gives all pairs of nodes at a token with few; for a token with more than ``NARROW``,
+    or that is ``wide`` already, a chain through its nodes that stands for any number of
+    meetings; and the first place of each wide token.
+    """
     order = np.lexsort((nodes, tokens))
-    tokens, nodes = tokens[order], nodes[order]
-    opens = np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)]
-    lead = nodes[opens][np.cumsum(opens) - 1]
-    edges = np.unique(np.stack((lead, nodes), 1)[lead != nodes], axis=0)
-    return tokens[opens], nodes[opens], edges
+    tokens, nodes, wide = tokens[order], nodes[order], wide[order]
+    new = np.append(True, (tokens[1:] != tokens[:-1]) | (nodes[1:] != nodes[:-1]))[:len(tokens)]
+    group = np.cumsum(np.append(True, tokens[1:] != tokens[:-1])[:len(tokens)]) - 1
+    many = (np.bincount(group, new) > NARROW) | (np.bincount(group, wide) > 0) if len(group) else np.zeros(0, bool)
+    tokens, nodes, group = tokens[new], nodes[new], group[new]
+    pairs = []
+    for gap in range(1, NARROW):
+        same = np.flatnonzero((group[gap:] == group[:-gap]) & (~many[group[gap:]] | (gap == 1)))
+        if not len(same):
+            break
+        meets = np.where(many[group[same]], ALWAYS, 1)
+        pairs.append(np.stack((nodes[same], nodes[same + gap], meets), 1))
+    pairs = np.concatenate(pairs) if pairs else np.zeros((0, 3), np.int64)
+    first = np.flatnonzero(np.append(True, group[1:] != group[:-1])[:len(group)] & many[group])
+    return pairs, tokens[first], nodes[first]
+
+
+def _count_pairs(pairs: np.ndarray) -> np.ndarray:
+    order = np.lexsort((pairs[:, 1], pairs[:, 0]))
+    pairs = pairs[order]
+    new = np.flatnonzero(np.append(True, (pairs[1:, :2] != pairs[:-1, :2]).any(1))[:len(pairs)])
+    return np.column_stack((pairs[new, :2], np.add.reduceat(pairs[:, 2], new))) if len(new) else pairs
+
+
+def _by_bucket(bucket: np.ndarray, buckets: int, *columns: np.ndarray) -> Iterator[tuple]:
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    for b in np.flatnonzero(np.diff(cuts)):
+        yield int(b), *(c[order[cuts[b]:cuts[b + 1]]].tobytes() for c in columns)
+
+
+def _pair_rows(pairs: np.ndarray, buckets: int) -> list[tuple]:
+    bucket = (mix(pairs[:, 0].view(np.uint64) ^ pairs[:, 1].view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+    return [(b, PAIRS, b"", data) for b, data in _by_bucket(bucket, buckets, pairs)]
+
+
+ROW = "bucket int, kind int, tokens binary, nodes binary"
+
+
+def _table(rows: list[tuple]) -> pa.Table:
+    columns = list(zip(*rows)) or [()] * 4
+    return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.int32(), pa.binary(), pa.binary()))],
+                    ["bucket", "kind", "tokens", "nodes"])
 
 
 def prefix_edges(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Edges (a, b) between sets that share a shingle of their prefixes, as a star for each shingle."""
+    """Edges (a, b) that connect all sets which may be alike.
+
+    Sets that are alike share ``matches`` of the rarest shingles in their prefixes.  Those
+    meetings are counted by pair, except at shingles of many sets, where a chain connects all.
+    """
     counts = slot_counts(docs, size)
-    row = "bucket int, tokens binary, nodes binary"
+    # The smallest set that is like a different one, less the shingle it lacks.
+    matches = min(4, -(-100 // (100 - percent)) - 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -107,26 +158,33 @@ def prefix_edges(docs: DataFrame, size: int, percent: int, buckets: int) -> Data
                 sizes, nodes = set_keys(text, hashes, len(slab))
                 order = order_within(text, counts[(hashes % np.uint64(SLOTS)).astype(np.int64)])  # ties by hash
                 place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
-                chosen = place < (sizes - overlap(sizes, percent) + 1)[text]
-                tokens, lead, edges = _stars(hashes[order][chosen], nodes[text[chosen]])
-                bucket = (tokens >> np.uint64(20)).astype(np.int64) % buckets
-                order = np.argsort(bucket, kind="stable")
-                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                rows = [(b, tokens[x].tobytes(), lead[x].tobytes()) for b in range(buckets) if len(x := order[cuts[b]:cuts[b + 1]])]
-                if len(edges):  # found already; a row without tokens takes them along
-                    rows.append((int(tokens[0] % np.uint64(buckets)), b"", edges.tobytes()))
-                if rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
-                                                     ["bucket", "tokens", "nodes"])
+                spare = sizes - overlap(sizes, percent)
+                chosen = (place < (spare + matches)[text]) & (spare > 0)[text]
+                tokens, nodes = hashes[order][chosen], nodes[text[chosen]]
+                pairs, wide, lead = _meetings(tokens, nodes, np.zeros(len(tokens), bool))
+                # A shingle of many sets here is sent once; all others with every set.
+                single = ~np.isin(tokens, wide)
+                rows = _pair_rows(pairs[pairs[:, 2] == ALWAYS], buckets)
+                for kind, t, n in ((NODES, tokens[single], nodes[single]), (WIDE, wide, lead)):
+                    place = ((t >> np.uint64(20)) % np.uint64(buckets)).astype(np.int64)
+                    rows += [(b, kind, x, y) for b, x, y in _by_bucket(place, buckets, t, n)]
+                yield from _table(rows).to_batches()
 
     def meet(table: pa.Table) -> pa.Table:
-        rows = list(zip(table["tokens"].to_pylist(), table["nodes"].to_pylist()))
-        known = [np.frombuffer(n, np.int64).reshape(-1, 2) for t, n in rows if not t]
-        tokens, nodes = (np.concatenate([np.zeros(0, k), *(np.frombuffer(r[i], k) for r in rows if r[0])]) for i, k in enumerate((np.uint64, np.int64)))
-        edges = np.unique(np.concatenate([_stars(tokens, nodes)[2].reshape(-1, 2), *known]), axis=0)
-        return pa.table({"a": edges[:, 0], "b": edges[:, 1]})
-
-    return docs.select("text").mapInArrow(send, row).groupBy("bucket").applyInArrow(meet, LINKS)
+        rows = table.to_pylist()
+        tokens, nodes = (np.concatenate([np.zeros(0, t), *(np.frombuffer(r[c], t) for r in rows if r["kind"] != PAIRS)])
+                         for c, t in (("tokens", np.uint64), ("nodes", np.int64)))
+        wide = np.concatenate([np.zeros(0, bool), *(np.full(len(r["tokens"]) // 8, r["kind"] == WIDE) for r in rows if r["kind"] != PAIRS)])
+        pairs = np.concatenate([_meetings(tokens, nodes, wide)[0], *(np.frombuffer(r["nodes"], np.int64).reshape(-1, 3) for r in rows if r["kind"] == PAIRS)])
+        return _table(_pair_rows(_count_pairs(pairs), buckets))
+
+    def tally(table: pa.Table) -> pa.Table:
+        pairs = _count_pairs(np.concatenate([np.frombuffer(x, np.int64).reshape(-1, 3) for x in table["nodes"].to_pylist()]))
+        pairs = pairs[pairs[:, 2] >= matches]
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return (docs.select("text").mapInArrow(send, ROW).groupBy("bucket").applyInArrow(meet, ROW)
+            .groupBy("bucket").applyInArrow(tally, LINKS))
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:

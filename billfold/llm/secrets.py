@@ -17,6 +17,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from billfold.session import materialize
+
 VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 # Kind, pattern, the fewest characters of its last group, and texts of which a match holds
 # one in any case; the first three kinds stand alone.
@@ -105,7 +107,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     salt, a hash of the text; rows that are stored twice give one row.
     """
     earlier = Window.partitionBy(*KEY).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    spans = link_parts(find_parts(docs)).withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    spans = link_parts(materialize(find_parts(docs))).withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(0)))
     return spans.groupBy(*KEY).agg(F.sort_array(F.collect_list(F.struct("start", "kind", "end", "reach"))).alias("spans"))
 
 
