@@ -73,14 +73,14 @@ def calendar_days(start: Column, end: Column) -> Column:
 
 
 def hashed_id(*parts: Column | str) -> Column:
-    """A stable 60-bit id from natural-key parts: the first 15 hex digits of their md5.
+    """A stable 63-bit id from natural-key parts: the first 8 bytes of their md5 without the sign.
 
     Ids derived this way do not depend on partitioning or task retries, so a
     re-run after an executor loss produces the same ids.
     """
     key = F.concat_ws("\u0001", *[F.coalesce(F.col(p) if isinstance(p, str) else p, F.lit("\u0000"))
                                   .cast("string") for p in parts])
-    return F.conv(F.substring(F.md5(key), 1, 15), 16, 10).cast("bigint")
+    return F.conv(F.substring(F.md5(key), 1, 16), 16, -10).cast("bigint").bitwiseAND(F.lit(2**63 - 1))
 
 
 def epoch_ts(col: Column) -> Column:

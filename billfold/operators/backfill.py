@@ -69,7 +69,7 @@ def _candidates_from_attributes(t: Tables, as_of: str) -> DataFrame:
     sub_id = attr("stripeSubscriptionId")
     plan = F.coalesce(attr("subscriptionPlan"), F.lit("basic"))
     raw_start = attr("subscriptionStartDate")
-    flag = F.lower(F.trim(attr("cancelAtPeriodEnd"))).try_cast("boolean")
+    flag = attr("cancelAtPeriodEnd") == "true"
     plans = t.plans.select(F.col("plan_id").alias("known_plan"),
                            F.col("device_limit").alias("known_limit"))
     rows = (t.accounts.filter(sub_id.isNotNull() & (sub_id != ""))

@@ -160,7 +160,7 @@ def routed_frame(t: Tables, ev: DataFrame | None = None) -> DataFrame:
         "handler": F.when(kind.isin(*HANDLED), kind),
         "outcome": outcome, "reason": reason,
         "resolved_userid": F.col("userid"),
-        "plan_id": F.when(kind != SUB_DELETED, F.col("resolved_plan_id"))})
+        "plan_id": F.col("resolved_plan_id")})
 
 
 ROUTE_COLUMNS = ["event_id", "event_type", "handler", "outcome", "reason", "resolved_userid",
@@ -295,7 +295,7 @@ def provider_objects(t: Tables, ev: DataFrame | None = None) -> DataFrame:
     ev = events(t) if ev is None else ev
     kinds = ev.filter(F.col("object_kind").isin("checkout.session", "subscription"))
     is_session = F.col("object_kind") == "checkout.session"
-    meta = F.to_json(F.col("metadata"))
+    meta = F.get_json_object("object_json", "$.metadata")  # values keep their JSON types
     view = F.struct(
         F.col("status"),
         F.col("customer"),
@@ -366,7 +366,7 @@ def payment_history(t: Tables, routed: DataFrame | None = None) -> DataFrame:
                              .otherwise(F.lit("Payment succeeded for invoice ")),
                              F.col("object_id")).alias("description"),
                     F.to_json(F.struct(F.col("object_id").alias("invoiceId"),
-                                       amount.alias("amount"))).alias("metadata"),
+                                       amount.alias("amount")), {"ignoreNullFields": "false"}).alias("metadata"),
                     F.col("created").alias("created_at"), "event_id"))
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    "spark.sql.mapKeyDedupPolicy": "LAST_WIN",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -42,8 +43,12 @@ def build_session(master: str | None = None, app: str = "billfold",
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session clock to UTC; a supplied session may default to local time."""
+    """Pin the session clock to UTC, and let the last value of a repeated JSON key count.
+
+    A supplied session may default to local time and to failing on repeated keys.
+    """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:

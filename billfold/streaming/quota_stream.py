@@ -14,6 +14,7 @@ input closes every open window.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,10 +41,12 @@ def quota_query(stream: DataFrame, name: str, seconds: int, limit: int) -> DataF
             .filter(F.col("quota").isin(name, "clock"))
             .withColumn("t", F.col("ts").cast("timestamp"))
             .withWatermark("t", LATENESS))
-    counts = rows.groupBy("quota", "ip", F.window("t", f"{seconds} seconds").alias("w")).agg(
-        F.count(F.lit(1)).alias("requests"))
-    return (counts.filter((F.col("quota") == name) & (F.col("requests") > F.lit(limit)))
-            .select("quota", "ip",
+    # Counting by condition keeps the clock rows below the watermark: a filter on a
+    # grouping column would be pushed under it and stop event time.
+    counts = rows.groupBy("ip", F.window("t", f"{seconds} seconds").alias("w")).agg(
+        F.count_if(F.col("quota") == name).alias("requests"))
+    return (counts.filter(F.col("requests") > F.lit(limit))
+            .select(F.lit(name).alias("quota"), "ip",
                     F.col("w.start").cast("timestamp_ntz").alias("window_start"),
                     F.col("w.end").cast("timestamp_ntz").alias("window_end"), "requests",
                     F.lit(limit).cast("int").alias("max_allowed")))
@@ -53,7 +56,7 @@ def start_quota_streams(spark: SparkSession, log_folder: str, work: str,
                         quotas=QUOTAS, trigger: dict | None = None):
     """Start one append-mode query per quota; results land in ``work/out/<quota>``."""
     clock = os.path.join(work, "clock")
-    os.makedirs(clock, exist_ok=True) if "://" not in clock else None
+    _clock_rows(spark, None).write.mode("append").parquet(clock)  # a stream needs its folder
     stream = _source(spark, log_folder, clock)
     queries = []
     for name, seconds, limit in quotas:
@@ -67,13 +70,27 @@ def start_quota_streams(spark: SparkSession, log_folder: str, work: str,
     return queries
 
 
-def advance_clock(spark: SparkSession, work: str, at: str = "9999-12-31 00:00:00") -> None:
-    """Write a clock row at ``at`` so windows that ended before it are emitted."""
-    row = spark.createDataFrame([(at,)], "ts STRING").select(
+def _clock_rows(spark: SparkSession, at) -> DataFrame:
+    """One clock row at time ``at``, or none."""
+    return spark.createDataFrame([] if at is None else [(at,)], "ts TIMESTAMP_NTZ").select(
         F.col("ts").cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("ip"),
         F.lit(CLOCK_METHOD).alias("method"), F.lit(None).cast("string").alias("path"),
         F.lit(None).cast("int").alias("status"), F.lit(None).cast("int").alias("latency_ms"))
-    row.write.mode("append").parquet(os.path.join(work, "clock"))
+
+
+def advance_clock(spark: SparkSession, work: str, at) -> None:
+    """Write a clock row at ``at`` so windows that ended ten minutes before it are emitted."""
+    _clock_rows(spark, at).write.mode("append").parquet(os.path.join(work, "clock"))
+
+
+def closing_time(spark: SparkSession, log_folder: str, quotas=QUOTAS):
+    """When every window of the landed rows is over, lateness included; None without rows.
+
+    Later rows are still on time, as this is no further ahead than it must be.
+    """
+    last = (spark.read.schema(schema("request_log")).option("pathGlobFilter", "request_log*.parquet")
+            .parquet(log_folder).agg(F.max("ts")).first()[0])
+    return last and last + timedelta(seconds=max(s for _, s, _ in quotas) + 601)
 
 
 def read_results(spark: SparkSession, work: str, quotas=QUOTAS) -> DataFrame:
@@ -94,7 +111,7 @@ def run_to_end(spark: SparkSession, log_folder: str, work: str, quotas=QUOTAS) -
     try:
         for q in queries:
             q.processAllAvailable()
-        advance_clock(spark, work)
+        advance_clock(spark, work, closing_time(spark, log_folder, quotas))
         for _ in range(2):
             for q in queries:
                 q.processAllAvailable()
