@@ -27,7 +27,7 @@ MARKS = "id bigint, salt int, places binary"
 KEPT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept string"
 # Bytes of a hash that are sent; its bucket stands for the highest bits.
 HASH_BYTES = 7
-SLAB = 8 << 20
+SLAB = 4 << 20
 _NO_HASHES = np.zeros(0, np.uint64)
 
 
