@@ -10,6 +10,9 @@ delivery count and first and last arrival are kept.  A checkout's
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,23 +49,23 @@ def _reason() -> Column:
                   F.lit("missing_object")))
 
 
+def _mentions_secret(text: Column) -> Column:
+    return reduce(or_, (text.contains(key) for key in SECRET_KEYS))
+
+
 def _without_secrets(obj_json: Column) -> Column:
     """The object's JSON text with secret metadata keys removed (other keys keep types).
 
     Only objects whose text mentions a secret key are rebuilt; the rest pass
     through as they landed.
     """
-    mentions = None
-    for key in SECRET_KEYS:
-        hit = obj_json.contains(key)
-        mentions = hit if mentions is None else mentions | hit
     m = F.from_json(obj_json, "map<string,variant>")
     meta = F.from_json(F.to_json(m["metadata"]), "map<string,variant>")
     clean_meta = F.map_filter(meta, lambda k, v: ~k.isin(*SECRET_KEYS))
     new_meta = F.parse_json(F.to_json(clean_meta))
     rebuilt = F.map_concat(F.map_filter(m, lambda k, v: k != "metadata"),
                            F.create_map(F.lit("metadata"), new_meta))
-    return F.when(~mentions | meta.isNull(), obj_json).otherwise(F.to_json(rebuilt))
+    return F.when(~_mentions_secret(obj_json) | meta.isNull(), obj_json).otherwise(F.to_json(rebuilt))
 
 
 def split_deliveries(webhook_events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -116,6 +119,26 @@ def ingest_webhook_events_split(webhook_events: DataFrame) -> tuple[DataFrame, D
     return events, rejected
 
 
+def merge_events(events: DataFrame) -> DataFrame:
+    """One row per event id from events that were parsed in several batches.
+
+    The earliest delivery supplies the content, as within one batch.
+    """
+    counted = ("event_id", "first_received_at", "last_received_at", "deliveries")
+    content = [c for c in events.columns if c not in counted]
+    merged = events.groupBy("event_id").agg(
+        F.min_by(F.struct(*content), F.struct("first_received_at", "object_json")).alias("c"),
+        F.min("first_received_at").alias("first_received_at"),
+        F.max("last_received_at").alias("last_received_at"),
+        F.sum("deliveries").alias("deliveries"))
+    return merged.select(*[F.col(f"c.{c}") if c in content else F.col(c) for c in events.columns])
+
+
+def storable_rejects(rejected: DataFrame) -> DataFrame:
+    """Rejected deliveries as they may be stored: a body that names a secret is left out."""
+    return rejected.withColumn("body", F.when(~_mentions_secret(F.col("body")), F.col("body")))
+
+
 EVENT_COLUMNS = ["event_id", "event_type", "created", "object_id", "object_kind", "customer",
                  "customer_email", "first_received_at", "last_received_at", "deliveries",
                  "object_json"]

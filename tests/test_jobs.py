@@ -12,6 +12,7 @@ from billfold.plans.replay import replay
 from billfold.sources import load_tables
 from billfold.sources.sinks import latest_batch, publish, read_published
 from billfold.streaming import billing_stream, quota_stream
+from tests.tables import frame, plans, tables, ts
 
 SMALL_QUOTAS = (("api", 900, 1), ("checkout", 3600, 1), ("webhook", 60, 1))
 
@@ -74,6 +75,24 @@ def test_billing_stream_ends_equal_to_batch_fold(spark, odd, scratch_dir):
         _same(out[name].select(*df.columns), df)
 
 
+def test_billing_stream_stores_no_password(spark, scratch_dir):
+    # Deliveries made up for the test; the second is cut short, so it is rejected.
+    body = ('{"id":"evt_1","type":"checkout.session.completed","created":1700000000,"data":{"object":'
+            '{"id":"cs_1","object":"checkout.session","metadata":{"temporaryPassword":"made-up-word"}}}}')
+    rows = [{"received_at": ts("2024-01-01"), "body": b} for b in (body, body[:-3], "[]")]
+    src, work = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "work")
+    frame(spark, "webhook_events", rows).coalesce(1).write.parquet(os.path.join(src, "webhook_events.parquet"))
+    t = tables(spark, plans=plans())
+    query = billing_stream.start(t, os.path.join(src, "webhook_events.parquet"), work, name_pattern="*.parquet")
+    query.awaitTermination()
+    assert [r.event_id for r in billing_stream.landed(spark, work).collect()] == ["evt_1"]
+    rejected = spark.read.parquet(os.path.join(work, "rejected")).collect()
+    assert sorted((r.reason, r.body) for r in rejected if r.body) == [("not_object", "[]")]
+    for name in ("landed", "rejected", "state/stripe_events", "state/accounts"):
+        stored = spark.read.parquet(os.path.join(work, name))
+        assert not [r for r in stored.collect() if "made-up-word" in str(r)], name
+
+
 def test_readers_only_see_committed_batches(spark, scratch_dir):
     root = os.path.join(scratch_dir, "pub")
     a = spark.range(3).withColumnRenamed("id", "x")
