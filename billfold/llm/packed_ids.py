@@ -10,7 +10,7 @@ Packing takes 64 ids at a time into ``width`` words of 64 bits.
 
 from __future__ import annotations
 
-import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -23,13 +23,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from billfold.llm.piece_store import PieceStore
+from billfold.llm.vocabulary import byte_characters
 from billfold.session import work_dir
 
 BLOCK_IDS = 1 << 20
 BLOCKS = ("file INT, block INT, before BIGINT, width INT, n_ids BIGINT, "
           "doc_ids ARRAY<BIGINT>, ends ARRAY<BIGINT>, data BINARY")
 DOCUMENTS = ("file INT, before BIGINT, doc_id BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
-WORDS = regex.compile(r"\P{White_Space}+")
+# What merges never cross: endings after an apostrophe, words, single digits, runs of symbols.
+PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+STEP_CHARACTERS = 1_000_000
+STEPS = regex.compile(rf"(?s).{{1,{STEP_CHARACTERS}}}\P{{White_Space}}*")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -59,43 +63,59 @@ def unpack(data: bytes, width: int, count: int) -> np.ndarray:
     return lanes.reshape(-1)[:count]
 
 
-@lru_cache(maxsize=2)
-def _store(path: str) -> PieceStore:
-    """Ids of words by the tokenizers library, for files that drop blanks between words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs one task a core
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class WordEncoder:
+    """Ids of texts by the tokenizers library, for files that drop blanks and mark the ends of words.
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.int32, int(length.sum())), length
+    The file's normalizer and model do the work; each distinct piece goes to the model once.
+    """
 
-    return PieceStore(encode)
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(path)
+        self.normalize, self.model = tokenizer.normalizer.normalize_str, tokenizer.model
+        self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
+        self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
+        self.letters = byte_characters()
+        self.store = PieceStore(self.encode)
+
+    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces in a row, and how many each has."""
+        ids, length = [], []
+        for piece in pieces:
+            if piece in self.special:
+                found = [self.special[piece]]
+            else:
+                written = piece if piece.isascii() and piece.isprintable() else "".join([self.letters[b] for b in piece.encode()])
+                found = [token.id for token in self.model.tokenize(written)]
+            ids += found
+            length.append(len(found))
+        return np.array(ids, np.int32), np.array(length, np.int64)
+
+    def pieces(self, text: str) -> Iterator[list[str]]:
+        """The text's pieces in order; a long text is cut before blanks and given in several steps."""
+        for step in [text] if len(text) <= STEP_CHARACTERS else (m.group() for m in STEPS.finditer(text)):
+            special = self.special and any(s in step for s in self.special)
+            found = []
+            for part in self.split.split(step) if special else [step]:
+                if part in self.special:
+                    found.append(part)
+                else:
+                    found += PIECES.findall(part.lower() if part.isascii() else self.normalize(part))
+            yield found
 
 
-def _word_steps(text: str, step: int = 200_000) -> Iterator[list[str]]:
-    if len(text) <= step:
-        yield WORDS.findall(text)
-        return
-    words = []
-    for m in WORDS.finditer(text):
-        words.append(m.group())
-        if len(words) == step:
-            yield words
-            words = []
-    yield words
+@lru_cache(maxsize=2)
+def _encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def write_packed(docs: DataFrame, path: str, tokenizer: str, width: int, end_id: int) -> None:
     """Encode ``docs`` (doc_id, text) and write their ids, ``end_id`` after each, by ascending doc_id.
 
     A null text is empty; documents without an id come first; repeated ids follow
-    each other, ordered by text.  The tokenizer must drop blanks, so that the ids of a
-    text are those of its words in order.
+    each other, ordered by text.  The tokenizer file must lower-case texts, drop blanks and
+    split as ``PIECES`` does.
     """
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, block, before = TaskContext.get().partitionId(), 0, 0
@@ -106,8 +126,8 @@ def write_packed(docs: DataFrame, path: str, tokenizer: str, width: int, end_id:
                 # About BLOCK_IDS characters, so fewer ids, in whole documents.
                 to = at + max(1, int(np.searchsorted(np.cumsum(lengths[at:]), 2 * BLOCK_IDS, side="right")))
                 part = batch.slice(at, to - at)
-                ids, sizes = _store(tokenizer).encode_texts(
-                    (_word_steps(t.as_py() or "") for t in part["text"]), len(part))
+                encoder = _encoder(tokenizer)
+                ids, sizes = encoder.store.encode_texts((encoder.pieces(t.as_py() or "") for t in part["text"]), len(part))
                 ends = np.cumsum(sizes + 1)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 yield pa.RecordBatch.from_arrays(
