@@ -79,8 +79,8 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's outputs and stream checkpoints.
 
     It lives under the shared checkpoint folder the cluster names
-    (``spark.checkpoint.dir``); only a session without one, such as a local
-    test session, gets a local temporary folder.
+    (``spark.checkpoint.dir``).  Without one, a local session gets a temporary folder;
+    on a cluster that is an error, as executors would each write to their own disk.
     """
     import tempfile
     import uuid
@@ -88,4 +88,7 @@ def work_dir(spark: SparkSession, name: str) -> str:
     base = checkpoint_dir(spark)
     if base:
         return f"{base.rstrip('/')}/billfold/{name}-{uuid.uuid4().hex[:12]}"
+    master = spark.conf.get("spark.master")
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     return tempfile.mkdtemp(prefix=f"billfold-{name}-")
