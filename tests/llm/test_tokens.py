@@ -34,6 +34,22 @@ def test_packed_ids_read_back(odd_docs, tokenizer_dir, spark, scratch_dir):
         at += len(ids)
 
 
+def test_word_ids_of_mixed_characters_equal_the_library(tokenizer_dir, monkeypatch):
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    parts = ["a", "É", "e", "\u0301", " ", " ", "\u2003", "\n", "'s", "'S", "'", "ß", "İ", "Σ", "ς", "9", "½", "Ⅷ", "<|endoftext|>",
+             "<|ENDOFTEXT|>", "<|", "漢字", "😀", "\u200b", "\x1c", "\x85", "\0", "\x7f", "_", "-", "ﬁ", "</w>", "Ā"]
+    draw = np.random.default_rng(1)
+    texts = ["".join(draw.choice(parts, draw.integers(0, 40))) for _ in range(2000)]
+    library = Tokenizer.from_file(path)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    encoder = packed_ids.WordEncoder(path)
+    for longest in (packed_ids.STEP_CHARACTERS, 5):  # whole texts, then texts cut into steps before blanks
+        monkeypatch.setattr(packed_ids, "STEP_CHARACTERS", longest)
+        monkeypatch.setattr(packed_ids, "STEPS", packed_ids.regex.compile(rf"(?s).{{1,{longest}}}\P{{White_Space}}*"))
+        ids, sizes = encoder.store.encode_texts(map(encoder.pieces, texts), len(texts))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
 @pytest.mark.parametrize("width", [1, 5, 16, 17, 31, 32])
 def test_packing_round_trip(width):
     ids = np.random.default_rng(1).integers(0, 2**width, 1001)
