@@ -159,7 +159,9 @@ def prefix_edges(docs: DataFrame, size: int, percent: int, buckets: int) -> Data
                 order = order_within(text, counts[(hashes % np.uint64(SLOTS)).astype(np.int64)])  # ties by hash
                 place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
                 spare = sizes - overlap(sizes, percent)
-                chosen = (place < (spare + matches)[text]) & (spare > 0)[text]
+                # A set with one shingle more is the nearest to any; a smaller set is like its equals only.
+                others = 100 * sizes >= percent * (sizes + 1)
+                chosen = (place < (spare + matches)[text]) & others[text]
                 tokens, nodes = hashes[order][chosen], nodes[text[chosen]]
                 pairs, wide, lead = _meetings(tokens, nodes, np.zeros(len(tokens), bool))
                 # A shingle of many sets here is sent once; all others with every set.

@@ -111,6 +111,19 @@ def test_near_copies_equal_all_pairs(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in near_copies.group_near_copies(frame).collect()} == want
 
 
+def test_smallest_sets_that_are_alike(spark):
+    # Each text with and without one more word; made up for the test.
+    for size, percent, phrase in ((4, 85, 6), (5, 80, 4)):
+        whole = [f"{c}{k}" for c in "ab" for k in range(phrase + size - 1)]
+        texts = [whole[:phrase + size - 1], whole[:phrase + size], whole[-phrase - size + 2:], whole[-phrase - size + 2:] + ["c"]]
+        repeated = [f"r{k}" for k in range(phrase)] * 5
+        docs = [(i, " ".join(words)) for i, words in enumerate([*texts, repeated, repeated + ["c"]])]
+        want = groups(docs, size, percent)
+        assert want[1] == 0 and want[5] == 4
+        found = near_copies.group_near_copies(spark.createDataFrame(docs, "doc_id BIGINT, text STRING"), size, percent)
+        assert {r.doc_id: r.component_id for r in found.collect()} == want
+
+
 def test_near_copies_of_odd_documents(odd_docs):
     assert near_copies.group_near_copies(odd_docs).count() == odd_docs.count()
     assert near_copies.drop_near_copies(odd_docs.withColumn("salt", F.lit(1))).columns == ["doc_id", "text", "salt"]
