@@ -33,6 +33,20 @@ def test_weak_secrets_need_their_complement(spark):
     assert secrets.mask_secrets(docs).where("doc_id = 2").first().text == "[secret] and [secret]"
 
 
+def kinds(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    found = {r.doc_id: r.spans for r in secrets.scan_documents(docs).collect()}
+    return [[s.split(":")[0] for s in found[i].split(",") if s] for i in range(len(texts))]
+
+
+def test_no_part_is_its_own_complement(spark):
+    # Made-up links and credentials.
+    weak = "Zx9Kq2Lm8Pq4Rt7Yv1Bn3"
+    assert kinds(spark, ["see https://example.com/blog/2023/my-long-post-title for more", f"user_name: {weak}",
+                         f"postgres://admin:{weak}@db.example.com/main", f"https://{weak}@example.com", f"https://example.com {weak}"]) == [
+        [], [], ["secret"], ["secret"], ["secret"]]
+
+
 def test_chat_reads_back_and_counts_attachments(spark):
     schema = f"conv_id BIGINT, turn BIGINT, role STRING, content ARRAY<STRUCT<{', '.join(p.replace(' ', ': ') for p in chat.PART.split(', ')) }>>"
     said = r"<|end|> <\|turn|> <\\|x|> </s>[INST]"  # control strings as a user may write them, made up
