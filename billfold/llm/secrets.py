@@ -5,8 +5,8 @@ hexadecimal strings.  Others are a long random-looking string, or a user or clie
 which alone mean little.  These are reported only if their complement stands within the
 same scope: a string near an access identifier or an endpoint, an identifier near a string.
 A part never completes another that it overlaps: the path of a link is no secret of that
-link's own endpoint.  Of an address with a login before its host, only the scheme counts as
-the endpoint, so the login can be a secret of it.
+link's own endpoint.  Of an address with a login before its host, the endpoint is what
+stands around the login, which so can be a secret of it.
 
 No pattern matches across a match of its own kind, so a span's place follows from the
 lengths of the matches and of the texts between them, summed up in order.
@@ -24,6 +24,7 @@ from billfold.session import materialize
 
 VALUE = r"""["']?\x20*[:=]\x20*["']?"""
 SCHEME = "(?:https?|ftp|jdbc:[a-z]+|postgres|mysql|mongodb|redis|amqp)"
+LOGIN = r"""[^\s"'<>/?#@]"""
 # Kind, pattern, the fewest characters of its last group, and texts of which a match holds
 # one in any case; the first three kinds stand alone.
 KINDS = (
@@ -34,13 +35,13 @@ KINDS = (
     ("secret", r"([A-Za-z0-9+/_-]{20,})", 20, ()),
     ("identifier", rf"(?i:client_?id|access_?key_?id|account_?id|user_?name|user|login){VALUE}([A-Za-z0-9@._-]+)", 4,
      ("client", "access", "account", "user", "login")),
-    ("endpoint", rf"""(?=({SCHEME}://[^\s"'<>]+)){SCHEME}:(?:(?=//[^\s"'<>/?#@]*@)|//[^\s"'<>]+)""", 10, ("://",)),
+    ("endpoint", rf"""(?=((?:{SCHEME}://|(?<=://{LOGIN}{{0,1000}})@)[^\s"'<>]+))(?:{SCHEME}:(?=//{LOGIN}*@)|[^\s"'<>]+)""", 10, ("://",)),
 )
 # A run that has digits and others has one beside the other somewhere.
 MIXED = "[0-9][A-Za-z+/_-]|[A-Za-z+/_-][0-9]"
 NAMES = [name for name, *_ in KINDS]
 ALONE = 3
-# Characters within which parts of one credential are looked for.
+# Most characters between two parts of one credential.
 SCOPE = 200
 KEY = ["doc_id", "salt"]
 
@@ -89,14 +90,15 @@ def link_parts(parts: DataFrame) -> DataFrame:
     names = {n: i for i, n in enumerate(NAMES)}
     role = (F.when(F.col("kind").isin(names["access"], names["identifier"]), "identifier")
             .when(F.col("kind") == names["endpoint"], "endpoint").otherwise("secret"))
-    parts = parts.withColumns({"role": role, "cell": F.floor(F.col("start") / SCOPE)})
-    weak = (parts.where(F.col("kind").isin(names["secret"], names["identifier"]))
-            .withColumn("near", F.explode(F.array(*(F.col("cell") + d for d in (-1, 0, 1))))))
-    other = parts.select(*KEY, F.col("role").alias("part"), F.col("start").alias("at"), F.col("end").alias("until"), F.col("cell").alias("near"))
-    apart = (weak.end <= other["at"]) | (other.until <= weak.start)
+    # The later of two parts in scope starts in a cell that both have.
+    cells = F.sequence(F.floor(F.col("start") / SCOPE), F.floor((F.col("end") + SCOPE) / SCOPE))
+    placed = parts.withColumns({"role": role, "near": F.explode(cells)})
+    weak = placed.where(F.col("kind").isin(names["secret"], names["identifier"]))
+    other = placed.select(*KEY, F.col("role").alias("part"), F.col("start").alias("at"), F.col("end").alias("until"), "near")
+    in_scope = (other["at"] - weak.end).between(0, SCOPE) | (weak.start - other.until).between(0, SCOPE)
     complete = ((weak.role == "secret") & other.part.isin("identifier", "endpoint")) | ((weak.role == "identifier") & (other.part == "secret"))
-    linked = weak.join(other, _same(weak, other) & (weak.near == other.near) & complete & apart
-                       & (F.abs(weak.start - other["at"]) <= SCOPE), "left_semi").select(*KEY, "kind", "start", "end").distinct()
+    linked = weak.join(other, _same(weak, other) & (weak.near == other.near) & complete & in_scope,
+                       "left_semi").select(*KEY, "kind", "start", "end").distinct()
     alone = parts.where(F.col("kind") < ALONE).select(*KEY, "kind", "start", "end")
     by_start, strong = Window.partitionBy(*KEY).orderBy("start"), F.col("kind") < ALONE
     before = F.max(F.when(strong, F.col("end"))).over(by_start.rangeBetween(Window.unboundedPreceding, 0))

@@ -47,6 +47,14 @@ def test_no_part_is_its_own_complement(spark):
         [], [], ["secret"], ["secret"], ["secret"]]
 
 
+def test_scope_is_what_stands_between_parts(spark):
+    # Made-up links and credentials.
+    weak, far = "Zx9Kq2Lm8Pq4Rt7Yv1Bn3", "Zx9Kq2Lm8Pq4Rt7Yv1Bn3" * 30
+    assert kinds(spark, [f"{far} client_id: acme77", f"{far} https://example.com", f"https://example.com/{'a.' * 300} {weak}", f"ftp://me:pw@example.com/{'a.' * 300} {weak}",
+                         f"client_id: acme77{' ' * 200}{weak}", f"client_id: acme77{' ' * 201}{weak}"]) == [
+        ["secret", "identifier"], ["secret"], ["secret"], ["secret"], ["identifier", "secret"], []]
+
+
 def test_chat_reads_back_and_counts_attachments(spark):
     schema = f"conv_id BIGINT, turn BIGINT, role STRING, content ARRAY<STRUCT<{', '.join(p.replace(' ', ': ') for p in chat.PART.split(', ')) }>>"
     said = r"<|end|> <\|turn|> <\\|x|> </s>[INST]"  # control strings as a user may write them, made up
