@@ -266,11 +266,12 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     their sets' Jaccard similarity is at least ``percent`` percent; ``component_id`` is the
     smallest doc_id that links lead to (nulls aside), and a document without words is
     its own group.  Also returns ``salt``, a hash of the text, which with doc_id tells
-    rows of equal id apart.  Sets are told apart by 64-bit keys.
+    rows of equal id apart, and ``group``, which tells groups apart whose smallest ids are
+    equal or null (null without words).  Sets are told apart by 64-bit keys.
     """
     spark = docs.sparkSession
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select("doc_id", F.hash("text").alias("salt"), "text")
+    docs = docs.select("doc_id", F.xxhash64("text").alias("salt"), "text")
     keyed = materialize(docs.select("doc_id", "salt", document_sets(F.col("text"), size).alias("s")).select("doc_id", "salt", "s.*"))
     clusters = components(prefix_edges(docs, size, percent, buckets))
 
@@ -288,26 +289,30 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     grouped = keyed.join(components(links), "node", "left").withColumn("group", F.coalesce("root", "node"))
     least = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("least"))
     return (grouped.join(least, "group", "left")
-            .select("doc_id", "salt", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id")))
+            .select("doc_id", "salt", "n_shingles", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("least")).alias("component_id"), "group"))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-copy groups of all documents of a folder of tables."""
-    return group_near_copies(spark.read.parquet(f"{folder}/documents.parquet")).drop("salt")
+    return group_near_copies(spark.read.parquet(f"{folder}/documents.parquet")).drop("salt", "group")
 
 
 def drop_near_copies(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without those near a document of smaller id: one of each group stays, all columns kept.
+    """``docs`` without near copies: of each group one stored row stays, all columns kept.
 
-    Of rows that share the smallest id and the text, one stays.  Documents without words
-    stay, and so do groups in which no document has an id.
+    It is one with the group's smallest id, or without an id if no document of the group
+    has any.  Documents without words all stay.
     """
-    groups = (group_near_copies(docs.select("doc_id", "text"), size, percent)
-              .where((F.col("n_shingles") > 0) & F.col("component_id").isNotNull()))
-    # One row of each group is the lowest by (doc_id, salt); all others go.
-    least = groups.groupBy("component_id").agg(F.min(F.when(F.col("doc_id") == F.col("component_id"), F.col("salt"))).alias("least"))
-    gone = (groups.join(least, "component_id")
-            .where(~(F.col("doc_id").eqNullSafe(F.col("component_id")) & (F.col("salt") == F.col("least"))))
-            .select(F.col("doc_id").alias("_doc_id"), F.col("salt").alias("_salt")).distinct())
-    keyed = docs.withColumn("_own_salt", F.hash("text"))
-    return keyed.join(gone, keyed.doc_id.eqNullSafe(gone._doc_id) & (keyed._own_salt == gone._salt), "left_anti").select(docs.columns)
+    groups = group_near_copies(docs.select("doc_id", "text"), size, percent).where("n_shingles > 0")
+    stored = groups.groupBy("group", "component_id", "doc_id", "salt").agg(F.count("*").alias("rows"))
+    first = F.col("doc_id").eqNullSafe(F.col("component_id"))
+    least = stored.groupBy("group").agg(F.min(F.when(first, F.col("salt"))).alias("least"))
+    # All rows that go, and those that stay but are stored several times.
+    marked = materialize(stored.join(least, "group").withColumn("stays", first & (F.col("salt") == F.col("least")))
+                         .where("NOT stays OR rows > 1").select(F.col("doc_id").alias("_doc_id"), F.col("salt").alias("_salt"), "stays"))
+    keyed, repeated = docs.withColumn("_own_salt", F.xxhash64("text")), marked.where("stays")
+    same = keyed.doc_id.eqNullSafe(F.col("_doc_id")) & (keyed._own_salt == F.col("_salt"))
+    left = keyed.join(marked, same, "left_anti")
+    if not repeated.isEmpty():
+        left = left.union(keyed.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "_own_salt"]))
+    return left.select(docs.columns)

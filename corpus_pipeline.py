@@ -22,9 +22,9 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id.
+    """Of each group of near copies keep one row, with the smallest id.
 
-    Documents without words or without an id in a group of their own all stay.
+    Documents without words all stay.
     """
     return near_copies.drop_near_copies(docs)
 

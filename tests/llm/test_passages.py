@@ -124,6 +124,13 @@ def test_smallest_sets_that_are_alike(spark):
         assert {r.doc_id: r.component_id for r in found.collect()} == want
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c = (" ".join(f"{x}{k}" for k in range(30)) for x in "abc")
+    rows = [(1, a), (1, a), (1, a), (2, f"{a} end"), (None, b), (None, b), (None, f"{b} end"), (1, c), (5, " "), (5, " ")]
+    left = near_copies.drop_near_copies(spark.createDataFrame(rows, "doc_id BIGINT, text STRING")).collect()
+    assert Counter((r.doc_id, r.text[:1]) for r in left) == {(1, "a"): 1, (None, "b"): 1, (1, "c"): 1, (5, " "): 2}
+
+
 def test_near_copies_of_odd_documents(odd_docs):
     assert near_copies.group_near_copies(odd_docs).count() == odd_docs.count()
     assert near_copies.drop_near_copies(odd_docs.withColumn("salt", F.lit(1))).columns == ["doc_id", "text", "salt"]
