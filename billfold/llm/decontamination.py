@@ -9,6 +9,7 @@ search, and every eighth suffix position, from which occurrences are located.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,11 +20,12 @@ from pyspark.sql import functions as F
 from billfold.llm.repetition import _sums
 from billfold.llm.suffixes import suffix_levels
 from billfold.llm.words import ALPHANUMERIC, Spans, slabs, union_length
+from billfold.session import work_dir
 
 FOUND = ("n_words bigint, n_hit bigint, items array<string>, spans array<struct<start: bigint, end: bigint>>")
 SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-# Benchmark items that one search takes; more are searched for in several steps.
-BLOCK_ITEMS = 50_000
+# Benchmark items, and bytes of them, that one pass over the texts searches for; an item is never cut.
+BLOCK_ITEMS, BLOCK_BYTES = 50_000, 8 << 20
 SAMPLED = 8
 
 
@@ -179,6 +181,20 @@ def find(text: Column, phrases: Phrases, earlier: Column | None = None) -> Colum
                  if earlier is None else earlier)
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[tuple[list, list[str], bool]]:
+    """Names and texts of the items of (name, text), as many at a time as one pass takes, and whether they are the last."""
+    names, texts, held = [], [], 0
+    for row in benchmark.toLocalIterator():
+        more = len(row.text.encode())
+        if names and (len(names) == BLOCK_ITEMS or held + more > BLOCK_BYTES):
+            yield names, texts, False
+            names, texts, held = [], [], 0
+        names.append(row.name)
+        texts.append(row.text)
+        held += more
+    yield names, texts, True
+
+
 def find_items(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
     """``docs`` with a column ``found``: benchmark items in the text, and the word spans they cover.
 
@@ -186,16 +202,25 @@ def find_items(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFra
     found by any ``size`` consecutive words of it, or by all its words if it has fewer.
     Items without words are never found; those without an id count as hits but are not
     listed; equal ids are listed once.  A null text has no words.
+
+    A large benchmark takes several passes over ``docs`` (doc_id, text and others).  What
+    each but the last finds is written before the next begins, so only one block of items
+    is held at a time.
     """
     benchmark = benchmark.select(F.col("item_id").cast("string").alias("name"), "text").where(F.col("text").isNotNull())
-    column, names, texts = None, [], []
-    for row in benchmark.toLocalIterator():
-        if len(names) == BLOCK_ITEMS:
-            column = find(F.col("text"), Phrases.of(names, texts, size), column)
-            names, texts = [], []
-        names.append(row.name)
-        texts.append(row.text)
-    return docs.withColumn("found", find(F.col("text"), Phrases.of(names, texts, size), column))
+    written, text = [], F.col("text")
+    for names, texts, last in _blocks(benchmark):
+        phrases = Phrases.of(names, texts, size)
+        if not last:
+            written.append(f"{work_dir(docs.sparkSession, 'benchmark')}/found")
+            (docs.select("doc_id", F.xxhash64("text").alias("salt"), find(text, phrases).alias("found")).where("found.n_hit > 0")
+             .select("doc_id", "salt", "found.items", "found.spans").dropDuplicates(["doc_id", "salt"]).write.parquet(written[-1]))
+    if not written:
+        return docs.withColumn("found", find(text, phrases))
+    earlier = (docs.sparkSession.read.parquet(*written).groupBy(F.col("doc_id").alias("_doc_id"), F.col("salt").alias("_salt"))
+               .agg(F.struct(*(F.flatten(F.collect_list(c)).alias(c) for c in ("items", "spans"))).alias("_earlier")))
+    both = docs.join(earlier, docs.doc_id.eqNullSafe(earlier._doc_id) & (F.xxhash64(docs.text) == earlier._salt), "left")
+    return both.withColumn("found", find(text, phrases, F.col("_earlier"))).select(*docs.columns, "found")
 
 
 def cut(text: Column, spans: Column) -> Column:

@@ -43,6 +43,17 @@ def test_benchmark_items_equal_a_plain_search(spark, odd_docs, monkeypatch):
     check()
 
 
+def test_benchmark_is_held_in_blocks_of_bytes(spark, monkeypatch):
+    held, phrases = [], decontamination.Phrases.of
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 30)
+    monkeypatch.setattr(decontamination.Phrases, "of", lambda names, texts, size: held.append(texts) or phrases(names, texts, size))
+    items = [(i, f"item{i} has words{i}") for i in range(4)]
+    docs = spark.createDataFrame([(1, "; ".join(t for _, t in items)), (None, items[0][1]), (2, "none")], "doc_id BIGINT, text STRING")
+    found = decontamination.find_items(docs, spark.createDataFrame(items, "item_id BIGINT, text STRING"))
+    assert {r.doc_id: (r.found.n_hit, r.found["items"]) for r in found.collect()} == {1: (12, ["0", "1", "2", "3"]), None: (3, ["0"]), 2: (0, [])}
+    assert [len(texts) for texts in held] == [1, 1, 1, 1]
+
+
 def test_no_benchmark_and_no_documents(odd_docs, spark):
     none = spark.createDataFrame([], "item_id BIGINT, text STRING")
     assert all(r.found.n_hit == 0 for r in decontamination.find_items(odd_docs, none).collect())
