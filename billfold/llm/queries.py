@@ -10,15 +10,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from billfold.llm import bpe, packed_ids, token_counts
+from billfold.llm.collocations import document_collocations
 from billfold.llm.decontamination import document_contamination
 from billfold.llm.near_copies import document_groups
 from billfold.llm.ordinal import document_grades
 from billfold.llm.repetition import document_repetition
 from billfold.llm.secrets import document_secrets
 from billfold.llm.substrings import document_repeats
+from billfold.llm.url_filter import page_verdicts
 
-__all__ = ["document_contamination", "document_grades", "document_groups", "document_repeats", "document_repetition",
-           "document_round_trip", "document_secrets", "document_token_counts", "packed_documents"]
+__all__ = ["document_collocations", "document_contamination", "document_grades", "document_groups", "document_repeats",
+           "document_repetition", "document_round_trip", "document_secrets", "document_token_counts", "packed_documents",
+           "page_verdicts"]
 
 
 def _tokenizer(name: str) -> str:
