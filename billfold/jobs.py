@@ -5,230 +5,109 @@ with default parameters.  Call the operator modules directly to pass others.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import wraps
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.operators import (analytics, audits, backfill, changes, devices, events, reports,
-                                requests, status, summaries)
-from billfold.sources import load_tables
-from billfold.sources.webhooks import EVENT_COLUMNS
+from billfold.operators import (analytics, audits, backfill, changes, customers, devices, events, feed, lifetimes,
+                                reconciliation, recovery, rejects, reports, requests, status, summaries)
+from billfold.session import work_dir
+from billfold.sources import Tables, load_tables
+from billfold.sources.sinks import latest_batch, publish, read_published
 
 
 def _t(spark: SparkSession, folder: str):
     return load_tables(spark, folder)
 
 
-# Account status view and its filters.
-def user_subscription_status(spark: SparkSession, folder: str) -> DataFrame:
-    return status.user_subscription_status(_t(spark, folder))
-
-
-def needs_attention(spark: SparkSession, folder: str) -> DataFrame:
-    return status.needs_attention(_t(spark, folder))
-
-
-def user_status_lookup(spark: SparkSession, folder: str) -> DataFrame:
-    return status.user_status_lookup(_t(spark, folder))
-
+def _job(operator: Callable[[Tables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """An operator over a set of tables as a job over a folder that holds them."""
+    @wraps(operator)
+    def run(spark: SparkSession, folder: str) -> DataFrame:
+        return operator(load_tables(spark, folder))
 
-def search_by_email(spark: SparkSession, folder: str) -> DataFrame:
-    return status.search_by_email(_t(spark, folder))
+    return run
 
 
-def active_subscribers(spark: SparkSession, folder: str) -> DataFrame:
-    return status.active_subscribers(_t(spark, folder))
-
-
-def users_at_limit(spark: SparkSession, folder: str) -> DataFrame:
-    return status.users_at_limit(_t(spark, folder))
-
-
-def expiring_soon(spark: SparkSession, folder: str) -> DataFrame:
-    return status.expiring_soon(_t(spark, folder))
-
-
-def expired_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return status.expired_subscriptions(_t(spark, folder))
-
+# Account status view and its filters.
+user_subscription_status = _job(status.user_subscription_status)
+needs_attention = _job(status.needs_attention)
+user_status_lookup = _job(status.user_status_lookup)
+search_by_email = _job(status.search_by_email)
+active_subscribers = _job(status.active_subscribers)
+users_at_limit = _job(status.users_at_limit)
+expiring_soon = _job(status.expiring_soon)
+expired_subscriptions = _job(status.expired_subscriptions)
 
 # Devices.
-def device_ownership_details(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.device_ownership_details(_t(spark, folder))
-
-
-def devices_by_owner(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.devices_by_owner(_t(spark, folder))
-
-
-def shared_devices(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.shared_devices(_t(spark, folder))
-
-
-def orphaned_devices(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.orphaned_devices(_t(spark, folder))
-
-
-def owned_vs_accessible(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.owned_vs_accessible(_t(spark, folder))
-
-
-def devices_per_owner(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.devices_per_owner(_t(spark, folder))
-
-
-def can_add_device(spark: SparkSession, folder: str) -> DataFrame:
-    return devices.can_add_device(_t(spark, folder))
-
+device_ownership_details = _job(devices.device_ownership_details)
+devices_by_owner = _job(devices.devices_by_owner)
+shared_devices = _job(devices.shared_devices)
+orphaned_devices = _job(devices.orphaned_devices)
+owned_vs_accessible = _job(devices.owned_vs_accessible)
+devices_per_owner = _job(devices.devices_per_owner)
+can_add_device = _job(devices.can_add_device)
+device_transfer_log = _job(devices.device_transfer_log)
 
 # Analytics.
-def subscription_analytics(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.subscription_analytics(_t(spark, folder))
-
-
-def revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.revenue_totals(_t(spark, folder))
-
-
-def monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_trend(_t(spark, folder))
-
-
-def churn_rate(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.churn_rate(_t(spark, folder))
-
-
-def plan_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.plan_summary(_t(spark, folder))
-
-
-def plan_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.plan_catalog(_t(spark, folder))
-
-
-def billed_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.billed_revenue_by_month(_t(spark, folder))
-
+subscription_analytics = _job(analytics.subscription_analytics)
+revenue_totals = _job(analytics.revenue_totals)
+monthly_trend = _job(analytics.monthly_trend)
+churn_rate = _job(analytics.churn_rate)
+plan_summary = _job(analytics.plan_summary)
+plan_catalog = _job(analytics.plan_catalog)
+billed_revenue_by_month = _job(analytics.billed_revenue_by_month)
+revenue_movements = _job(lifetimes.revenue_movements)
+account_tenure = _job(lifetimes.account_tenure)
+retention_cohorts = _job(lifetimes.retention_cohorts)
+payment_recovery = _job(recovery.payment_recovery)
 
 # Reports.
-def payment_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.payment_issues(_t(spark, folder))
-
-
-def trial_subscriptions(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.trial_subscriptions(_t(spark, folder))
-
-
-def recent_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.recent_changes(_t(spark, folder))
-
-
-def plan_changes(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.plan_changes(_t(spark, folder))
-
-
-def recent_signups(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.recent_signups(_t(spark, folder))
-
-
-def user_history(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.user_history(_t(spark, folder))
-
-
-def failed_events(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.failed_events(_t(spark, folder))
-
-
-def customer_events(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.customer_events(_t(spark, folder))
-
-
-def latest_events(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.latest_events(_t(spark, folder))
-
-
-def latest_history(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.latest_history(_t(spark, folder))
-
+payment_issues = _job(reports.payment_issues)
+trial_subscriptions = _job(reports.trial_subscriptions)
+recent_changes = _job(reports.recent_changes)
+plan_changes = _job(reports.plan_changes)
+recent_signups = _job(reports.recent_signups)
+user_history = _job(reports.user_history)
+failed_events = _job(reports.failed_events)
+customer_events = _job(reports.customer_events)
+latest_events = _job(reports.latest_events)
+latest_history = _job(reports.latest_history)
 
 # Audits.
-def sync_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.sync_audit(_t(spark, folder))
-
-
-def limit_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.limit_audit(_t(spark, folder))
-
-
-def migration_issues(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.migration_issues(_t(spark, folder))
-
-
-def subscription_roster(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.subscription_roster(_t(spark, folder))
-
-
-def users_without_subscription(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.users_without_subscription(_t(spark, folder))
-
-
-def unmigrated_users(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.unmigrated_users(_t(spark, folder))
-
-
-def constraint_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.constraint_audit(_t(spark, folder))
-
+sync_audit = _job(audits.sync_audit)
+limit_audit = _job(audits.limit_audit)
+migration_issues = _job(audits.migration_issues)
+subscription_roster = _job(audits.subscription_roster)
+users_without_subscription = _job(audits.users_without_subscription)
+unmigrated_users = _job(audits.unmigrated_users)
+constraint_audit = _job(audits.constraint_audit)
+duplicate_accounts = _job(customers.duplicate_accounts)
+provider_reconciliation = _job(reconciliation.provider_reconciliation)
+arrival_order_drift = _job(feed.arrival_order_drift)
 
 # Summaries.
-def system_health(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.system_health(_t(spark, folder))
-
-
-def subscription_health(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.subscription_health(_t(spark, folder))
-
-
-def migration_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.migration_summary(_t(spark, folder))
-
-
-def state_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return summaries.state_summary(_t(spark, folder))
-
+system_health = _job(summaries.system_health)
+subscription_health = _job(summaries.subscription_health)
+migration_summary = _job(summaries.migration_summary)
+state_summary = _job(summaries.state_summary)
 
 # Backfills.
-def backfill_from_attributes(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.backfill_from_attributes(_t(spark, folder))
-
-
-def backfill_from_limits(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.backfill_from_limits(_t(spark, folder))
-
-
-def backfill_ownership(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.backfill_ownership(_t(spark, folder))
-
-
-def backfill_history(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.backfill_history(_t(spark, folder))
+backfill_from_attributes = _job(backfill.backfill_from_attributes)
+backfill_from_limits = _job(backfill.backfill_from_limits)
+backfill_ownership = _job(backfill.backfill_ownership)
+backfill_history = _job(backfill.backfill_history)
 
 
 def strip_attributes(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.strip_attributes(_t(spark, folder)).select("id", "attributes")
 
 
-def attribute_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.attribute_profile(_t(spark, folder))
-
-
-def start_date_preview(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.start_date_preview(_t(spark, folder))
-
-
-def migration_readiness(spark: SparkSession, folder: str) -> DataFrame:
-    return backfill.migration_readiness(_t(spark, folder))
-
+attribute_profile = _job(backfill.attribute_profile)
+start_date_preview = _job(backfill.start_date_preview)
+migration_readiness = _job(backfill.migration_readiness)
 
 ACCOUNT_SYNC_COLUMNS = ["id", "devicelimit", "expirationtime", "email", "attributes"]
 
@@ -277,16 +156,9 @@ def derive_history(spark: SparkSession, folder: str) -> DataFrame:
     return changes.derive_history(t.subscriptions, changes.expire_past_due(t))
 
 
-def append_history(spark: SparkSession, folder: str) -> DataFrame:
-    return events.payment_history(_t(spark, folder))
-
-
-def set_device_owner(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.set_device_owner(_t(spark, folder))
-
-
-def remove_ownership(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.remove_ownership(_t(spark, folder))
+append_history = _job(events.payment_history)
+set_device_owner = _job(changes.set_device_owner)
+remove_ownership = _job(changes.remove_ownership)
 
 
 def purge_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,77 +175,52 @@ def patch_accounts(spark: SparkSession, folder: str) -> DataFrame:
         "id", "devicelimit", "disabled", "attributes")
 
 
-def provision_accounts(spark: SparkSession, folder: str) -> DataFrame:
-    return events.provision_accounts(_t(spark, folder))
-
+provision_accounts = _job(events.provision_accounts)
 
 # Billing events.
-def ingest_webhook_events(spark: SparkSession, folder: str) -> DataFrame:
-    return events.ingested(_t(spark, folder))
-
-
-def route_events(spark: SparkSession, folder: str) -> DataFrame:
-    return events.route_events(_t(spark, folder))
+ingest_webhook_events = _job(events.ingested)
+route_events = _job(events.route_events)
 
 
 def event_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return events.event_ledger(_t(spark, folder)).select(*events.LEDGER_COLUMNS)
 
 
-def provider_objects(spark: SparkSession, folder: str) -> DataFrame:
-    return events.provider_objects(_t(spark, folder))
-
-
-def on_checkout_completed(spark: SparkSession, folder: str) -> DataFrame:
-    return events.on_checkout_completed(_t(spark, folder))
-
-
-def on_subscription_created(spark: SparkSession, folder: str) -> DataFrame:
-    return events.on_subscription_created(_t(spark, folder))
-
-
-def on_subscription_updated(spark: SparkSession, folder: str) -> DataFrame:
-    return events.on_subscription_updated(_t(spark, folder))
-
+provider_objects = _job(events.provider_objects)
+on_checkout_completed = _job(events.on_checkout_completed)
+on_subscription_created = _job(events.on_subscription_created)
+on_subscription_updated = _job(events.on_subscription_updated)
+on_subscription_deleted = _job(events.on_subscription_deleted)
+on_payment_failed = _job(events.on_payment_failed)
+on_payment_succeeded = _job(events.on_payment_succeeded)
+resolve_price = _job(events.resolve_price)
+resolve_user = _job(events.resolve_user)
+subscription_as_of = _job(events.subscription_as_of)
 
-def on_subscription_deleted(spark: SparkSession, folder: str) -> DataFrame:
-    return events.on_subscription_deleted(_t(spark, folder))
-
-
-def on_payment_failed(spark: SparkSession, folder: str) -> DataFrame:
-    return events.on_payment_failed(_t(spark, folder))
-
-
-def on_payment_succeeded(spark: SparkSession, folder: str) -> DataFrame:
-    return events.on_payment_succeeded(_t(spark, folder))
-
-
-def resolve_price(spark: SparkSession, folder: str) -> DataFrame:
-    return events.resolve_price(_t(spark, folder))
-
-
-def resolve_user(spark: SparkSession, folder: str) -> DataFrame:
-    return events.resolve_user(_t(spark, folder))
-
-
-def subscription_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return events.subscription_as_of(_t(spark, folder))
+# Requests.
+validate_checkout_requests = _job(requests.validate_checkout_requests)
+resolve_plan = _job(requests.resolve_plan)
+request_quota_audit = _job(requests.request_quota_audit)
 
 
-# Requests.
-def validate_checkout_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.validate_checkout_requests(_t(spark, folder))
+# Multi-step jobs and streams.
+def _published(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Publish one table as a batch of its own and read it back."""
+    root = work_dir(spark, name)
+    publish(spark, root, 1, {name: rows})
+    return read_published(spark, root, name)
 
 
-def resolve_plan(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.resolve_plan(_t(spark, folder))
+def rejected_inputs(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every rejected input with its reasons, and return what was stored."""
+    return _published(spark, "rejected_inputs", rejects.rejected_inputs(_t(spark, folder)))
 
 
-def request_quota_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.request_quota_audit(_t(spark, folder))
+def account_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the account changes that the landed events demand, and return what was stored."""
+    return _published(spark, "account_change_feed", feed.account_change_feed(_t(spark, folder)))
 
 
-# Multi-step jobs and streams.
 def replay_billing_events(spark: SparkSession, folder: str) -> DataFrame:
     from billfold.plans import replay
     return replay.replay_billing_events(_t(spark, folder))
@@ -388,9 +235,6 @@ def publish_billing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the migrated tables and the merged ledger as one committed batch and
     return the rows of each table in the newest committed batch."""
     from billfold.plans.backfill_run import run_backfill as run
-    from billfold.session import work_dir
-    from billfold.sources.sinks import latest_batch, publish, read_published
-
     t = _t(spark, folder)
     migrated = run(t).tables
     tables = {"subscriptions": migrated.subscriptions, "accounts": migrated.accounts,
@@ -412,7 +256,6 @@ def publish_billing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def stream_billing_events(spark: SparkSession, folder: str) -> DataFrame:
     """Fold the landed webhook deliveries as a stream; returns the newest published
     subscriptions table."""
-    from billfold.session import work_dir
     from billfold.streaming import billing_stream
 
     out = billing_stream.run_to_end(_t(spark, folder), folder, work_dir(spark, "billing-stream"))
@@ -421,7 +264,6 @@ def stream_billing_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_request_quota(spark: SparkSession, folder: str) -> DataFrame:
     """The request-quota audit over the access log read as a stream."""
-    from billfold.session import work_dir
     from billfold.streaming import quota_stream
 
     return quota_stream.run_to_end(spark, folder, work_dir(spark, "quota-stream"))

@@ -98,7 +98,7 @@ def backfill_from_attributes_split(t: Tables, as_of: str = AS_OF) -> tuple[DataF
 
     A row is rejected when its plan is not a known plan id (case matters) or its
     provider subscription id is already taken or appears more than once among
-    the candidates; rejects carry a ``reason`` instead of aborting the batch.
+    the candidates; rejects carry their ``reasons`` instead of aborting the batch.
     """
     rows = _candidates_from_attributes(t, as_of)
     taken = t.subscriptions.filter(F.col("stripe_subscription_id").isNotNull()).select(
@@ -108,12 +108,12 @@ def backfill_from_attributes_split(t: Tables, as_of: str = AS_OF) -> tuple[DataF
                 .withColumn("repeated", F.lit(True)))
     rows = (rows.join(taken, "stripe_subscription_id", "left")
             .join(repeated, "stripe_subscription_id", "left"))
-    reason = (F.when(F.col("known_plan").isNull(), F.lit("unknown_plan"))
-              .when(F.col("taken").isNotNull(), F.lit("subscription_id_exists"))
-              .when(F.col("repeated").isNotNull(), F.lit("subscription_id_repeated")))
-    rows = rows.withColumn("reason", reason)
-    inserted = rows.filter(F.col("reason").isNull()).select(*BACKFILL_COLUMNS)
-    rejected = rows.filter(F.col("reason").isNotNull()).select(*BACKFILL_COLUMNS, "reason")
+    reasons = F.array_compact(F.array(
+        F.when(F.col("known_plan").isNull(), F.lit("unknown_plan")),
+        F.when(F.col("taken").isNotNull() | F.col("repeated").isNotNull(), F.lit("repeated_subscription"))))
+    rows = rows.withColumn("reasons", reasons)
+    inserted = rows.filter(F.size("reasons") == 0).select(*BACKFILL_COLUMNS)
+    rejected = rows.filter(F.size("reasons") > 0).select(*BACKFILL_COLUMNS, "reasons")
     return inserted, rejected
 
 

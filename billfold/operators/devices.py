@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billfold.operators.common import access_counts, first_live, owned_counts, with_zero
@@ -165,3 +165,27 @@ SELECT userid,
             ELSE device_limit - owned END AS remaining
 FROM r
 """
+
+
+def device_transfer_log(t: Tables) -> DataFrame:
+    """Changes of a device's owner from one ownership export to the next that tells its owner.
+
+    An export that lists several owners for a device tells nothing about it.
+    """
+    # A device has at most one row for each export.
+    told = (t.ownership_snapshots.groupBy("deviceid", "snapshot_at")
+            .agg(F.min("ownerid").alias("to_owner"), F.max("ownerid").alias("other")).where("to_owner = other"))
+    before = Window.partitionBy("deviceid").orderBy("snapshot_at")
+    return (told.select("deviceid", F.col("snapshot_at").alias("transferred_at"),
+                        F.lag("to_owner").over(before).alias("from_owner"), "to_owner",
+                        F.lag("snapshot_at").over(before).alias("last_seen_at"))
+            .where("from_owner != to_owner"))
+
+
+DEVICE_TRANSFER_LOG_SQL = """
+WITH told AS (SELECT deviceid, snapshot_at, any_value(ownerid) AS ownerid FROM ownership_snapshots
+              GROUP BY deviceid, snapshot_at HAVING count(DISTINCT ownerid) = 1)
+SELECT n.deviceid, n.snapshot_at AS transferred_at, p.ownerid AS from_owner, n.ownerid AS to_owner, p.snapshot_at AS last_seen_at
+FROM told n JOIN told p ON p.deviceid = n.deviceid AND p.ownerid <> n.ownerid
+ AND p.snapshot_at = (SELECT max(snapshot_at) FROM told b WHERE b.deviceid = n.deviceid AND b.snapshot_at < n.snapshot_at)
+"""

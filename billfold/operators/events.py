@@ -15,6 +15,7 @@ from billfold.functions import epoch_ts, hashed_id, iso_millis
 from billfold.operators.common import broadcast_plans, plan_dim
 from billfold.operators.scan import carry_both_ways, split_hot_buckets
 from billfold.operators.tablecols import conform
+from billfold.session import materialize
 from billfold.sources import Tables
 from billfold.sources.webhooks import EVENT_COLUMNS, ingest_webhook_events
 
@@ -27,6 +28,12 @@ PAY_SUCCEEDED = "invoice.payment_succeeded"
 HANDLED = (CHECKOUT, SUB_CREATED, SUB_UPDATED, SUB_DELETED, PAY_FAILED, PAY_SUCCEEDED)
 
 
+# What an event keeps of the subscription snapshot current at its time.
+SNAPSHOT = ("struct<observed_at: timestamp_ntz, status: string, price_id: string, current_period_end: bigint, "
+            "cancel_at_period_end: boolean, current_period_start: bigint, trial_start: bigint, trial_end: bigint, "
+            "canceled_at: bigint, customer: string>")
+
+
 def events(t: Tables) -> DataFrame:
     """Parsed billing events of the landed webhook deliveries."""
     return ingest_webhook_events(t.webhook_events)
@@ -125,15 +132,25 @@ def subscription_as_of(t: Tables) -> DataFrame:
                        F.col("snap.cancel_at_period_end").alias("cancel_at_period_end"))
 
 
-def routed_frame(t: Tables, ev: DataFrame | None = None) -> DataFrame:
+def routed_frame(t: Tables, ev: DataFrame | None = None, only: str | None = None) -> DataFrame:
     """Every parsed event with its handler, outcome, reason, account and plan, plus the
-    fields the handlers read."""
+    fields the handlers read.
+
+    With ``only``, just the events of that type; other than checkouts need no snapshots.
+    """
     ev = events(t) if ev is None else ev
     kind = F.col("event_type")
-    as_of = subscription_as_of_frame(ev, t.subscription_snapshots).select(
-        "event_id", F.col("snap").alias("asof"))
+    if only:
+        ev = ev.filter(kind == only)
+    if only in (None, CHECKOUT):
+        # Read twice, by the as-of join and beside it; the bodies are parsed once.
+        ev = materialize(ev)
+        as_of = subscription_as_of_frame(ev, t.subscription_snapshots).select(
+            "event_id", F.col("snap").alias("asof"))
+        rows = resolve_user_frame(ev, t.accounts).join(as_of, "event_id", "left")
+    else:
+        rows = resolve_user_frame(ev, t.accounts).withColumn("asof", F.lit(None).cast(SNAPSHOT))
     prices = broadcast_plans(price_plans(t.plans), t.plans)
-    rows = (resolve_user_frame(ev, t.accounts).join(as_of, "event_id", "left"))
     plan_price = F.when(kind == CHECKOUT, F.col("asof.price_id")).otherwise(F.col("price_id"))
     rows = rows.withColumn("plan_price", plan_price) \
         .join(prices, F.col("plan_price") == F.col("price_key"), "left").drop("price_key")
@@ -172,7 +189,7 @@ def route_events(t: Tables) -> DataFrame:
 
 
 def _applied(t: Tables, kind: str, routed: DataFrame | None = None) -> DataFrame:
-    routed = routed_frame(t) if routed is None else routed
+    routed = routed_frame(t, only=kind) if routed is None else routed
     return routed.filter((F.col("event_type") == kind) & (F.col("outcome") == "applied"))
 
 
@@ -187,6 +204,28 @@ def _null(kind: str) -> F.Column:
     return F.lit(None).cast(kind)
 
 
+def field_writes() -> dict[str, F.Column]:
+    """What an applied event writes to its account, by field; NULL writes nothing.
+
+    ``devicelimit`` and ``disabled`` are columns of the account, the others billing attributes.
+    """
+    kind, created = F.col("event_type"), iso_millis(F.col("created"))
+    checkout, updated, deleted = kind == CHECKOUT, kind == SUB_UPDATED, kind == SUB_DELETED
+    return {
+        "devicelimit": F.when(kind.isin(SUB_CREATED, SUB_UPDATED), F.col("plan_device_limit")).when(deleted, F.lit(0)),
+        "disabled": F.when(kind.isin(SUB_CREATED, PAY_SUCCEEDED) | (updated & (F.col("status") == "active")), F.lit(False))
+        .when(deleted, F.lit(True)),
+        "stripeCustomerId": F.when(checkout, F.col("customer")),
+        "stripeSubscriptionId": F.when(checkout, F.col("subscription")),
+        "subscriptionPlan": F.when(kind.isin(CHECKOUT, SUB_CREATED, SUB_UPDATED), F.col("resolved_plan_id")),
+        "subscriptionStatus": F.when(kind.isin(CHECKOUT, PAY_SUCCEEDED), F.lit("active")).when(updated, F.col("status"))
+        .when(deleted, F.lit("canceled")).when(kind == PAY_FAILED, F.lit("payment_failed")),
+        "subscriptionStartDate": F.when(checkout, created),
+        "lastPaymentAttempt": F.when(kind == PAY_FAILED, created),
+        "lastPaymentDate": F.when(kind == PAY_SUCCEEDED, created),
+    }
+
+
 def on_subscription_created(t: Tables, routed: DataFrame | None = None) -> DataFrame:
     """Applied subscription-created events as commands: upsert, plan limit on the
     account, plan attribute, account enabled whatever the status."""

@@ -46,6 +46,7 @@ SCHEMAS_DDL = {
         "stripe_subscription_id STRING, userid BIGINT, payload STRING, processed BOOLEAN, "
         "error_message STRING, created_at TIMESTAMP_NTZ, processed_at TIMESTAMP_NTZ"
     ),
+    "ownership_snapshots": "snapshot_at TIMESTAMP_NTZ, deviceid BIGINT, ownerid BIGINT",
     "webhook_events": "received_at TIMESTAMP_NTZ, body STRING",
     "subscription_snapshots": (
         "observed_at TIMESTAMP_NTZ, id STRING, customer STRING, status STRING, "

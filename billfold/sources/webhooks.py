@@ -1,8 +1,8 @@
 """Parse landed provider webhook deliveries into typed billing events.
 
-A delivery is kept when its body is a JSON object with a non-empty ``id`` and
+A delivery is kept when its body is a JSON object with a non-empty text ``id`` and
 ``type``, an integer ``created`` and an object ``data.object``;
-anything else goes to a quarantine frame with a reason.  Redeliveries collapse
+anything else goes to a quarantine frame with its reasons.  Redeliveries collapse
 to one event per id: the earliest delivery supplies the content, and the
 delivery count and first and last arrival are kept.  A checkout's
 ``metadata.temporaryPassword`` is dropped before anything is stored.
@@ -16,8 +16,6 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from billfold.functions import epoch_ts
-
 # The fields of the event object that billing reads, across its three shapes
 # (checkout session, subscription, invoice) and the other provider objects.
 OBJECT_SCHEMA = (
@@ -33,20 +31,27 @@ OBJECT_SCHEMA = (
 SECRET_KEYS = ("temporaryPassword",)
 
 
-def _reason() -> Column:
-    """Why a delivery is rejected (NULL when valid), from its top-level fields as text.
+def reject_reasons(body: Column) -> Column:
+    """Every reason to reject a delivery, in a fixed order; empty if it is valid.
 
-    ``json_tuple`` yields NULLs for malformed JSON, so a truncated body fails the
-    id test even when its first fields are readable.
+    The body is parsed as the first item of an array that a marker ends, because the
+    parser stops at the end of a value: text after the closing brace breaks the array.
+    A repeated key counts with its last value.
     """
-    return (F.when(~F.coalesce(F.ltrim(F.col("body")).startswith("{"), F.lit(False)),
-                   F.lit("not_object"))
-            .when(F.coalesce(F.col("e_id"), F.lit("")) == "", F.lit("missing_id"))
-            .when(F.coalesce(F.col("e_type"), F.lit("")) == "", F.lit("missing_type"))
-            .when(~F.coalesce(F.col("e_created").rlike(r"^-?[0-9]{1,18}$"), F.lit(False)),
-                  F.lit("bad_created"))
-            .when(~F.coalesce(F.ltrim(F.col("e_object")).startswith("{"), F.lit(False)),
-                  F.lit("missing_object")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(',"end"]')))
+
+    def kind(path: str) -> Column:
+        return F.coalesce(F.schema_of_variant(F.try_variant_get(parsed, path, "variant")), F.lit(""))
+
+    def text(path: str) -> Column:
+        return (kind(path) == "STRING") & (F.try_variant_get(parsed, path, "string") != "")
+
+    whole = (kind("$[0]").startswith("OBJECT") & F.coalesce(F.try_variant_get(parsed, "$[1]", "string") == "end", F.lit(False))
+             & (kind("$[2]") == ""))
+    checks = {"invalid_id": text("$[0].id"), "invalid_type": text("$[0].type"), "invalid_created": kind("$[0].created") == "BIGINT",
+              "invalid_object": kind("$[0].data.object").startswith("OBJECT")}
+    return F.when(whole, F.array_compact(F.array(*(F.when(~holds, F.lit(reason)) for reason, holds in checks.items())))
+                  ).otherwise(F.array(F.lit("invalid_json")))
 
 
 def _mentions_secret(text: Column) -> Column:
@@ -69,17 +74,11 @@ def _without_secrets(obj_json: Column) -> Column:
 
 
 def split_deliveries(webhook_events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(valid, rejected)`` deliveries; valid rows gain ``event_id``."""
-    top = webhook_events.select(
-        "received_at", "body",
-        F.json_tuple(F.col("body"), "id", "type", "created", "data")
-        .alias("e_id", "e_type", "e_created", "e_data"))
-    checked = (top.select("*", F.json_tuple(F.col("e_data"), "object").alias("e_object"))
-               .withColumn("reason", _reason()))
-    valid = checked.filter(F.col("reason").isNull()).select(
-        "received_at", "body", F.col("e_id").alias("event_id"))
-    rejected = checked.filter(F.col("reason").isNotNull()).select("received_at", "body", "reason")
-    return valid, rejected
+    """``(valid, rejected)`` deliveries; valid rows gain ``event_id``, rejected ones ``reasons``."""
+    checked = webhook_events.select("received_at", "body", reject_reasons(F.col("body")).alias("reasons"))
+    valid = checked.where(F.size("reasons") == 0).select(
+        "received_at", "body", F.get_json_object("body", "$.id").alias("event_id"))
+    return valid, checked.where(F.size("reasons") > 0)
 
 
 def ingest_webhook_events_split(webhook_events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -102,7 +101,7 @@ def ingest_webhook_events_split(webhook_events: DataFrame) -> tuple[DataFrame, D
     email = F.coalesce(F.trim(obj["customer_email"]), obj["metadata"]["userEmail"])
     events = parsed.select(
         "event_id", F.col("env.type").alias("event_type"),
-        epoch_ts(F.col("env.created")).alias("created"),
+        F.timestamp_seconds("env.created").cast("timestamp_ntz").alias("created"),
         obj["id"].alias("object_id"), kind.alias("object_kind"), customer.alias("customer"),
         email.alias("customer_email"), "first_received_at", "last_received_at", "deliveries",
         _without_secrets(F.col("env.data.object")).alias("object_json"),
@@ -134,9 +133,14 @@ def merge_events(events: DataFrame) -> DataFrame:
     return merged.select(*[F.col(f"c.{c}") if c in content else F.col(c) for c in events.columns])
 
 
+def storable(text: Column) -> Column:
+    """Received text as it may be stored: NULL if it names a secret."""
+    return F.when(~_mentions_secret(text), text)
+
+
 def storable_rejects(rejected: DataFrame) -> DataFrame:
-    """Rejected deliveries as they may be stored: a body that names a secret is left out."""
-    return rejected.withColumn("body", F.when(~_mentions_secret(F.col("body")), F.col("body")))
+    """Rejected deliveries as they may be stored."""
+    return rejected.withColumn("body", storable(F.col("body")))
 
 
 EVENT_COLUMNS = ["event_id", "event_type", "created", "object_id", "object_kind", "customer",

@@ -86,7 +86,7 @@ def test_ingest_dedupes_quarantines_and_drops_secrets(spark):
     assert "temporaryPassword" not in rows["evt_2"].object_json
     assert json.loads(rows["evt_2"].object_json)["metadata"]["userName"] == "New User"
     assert rows["evt_2"].customer_email == EMAIL
-    assert [r.reason for r in rejected.collect()] == ["missing_id"]
+    assert [r.reasons for r in rejected.collect()] == [["invalid_json"]]
 
 
 def test_fold_follows_the_event_sequence(spark):

@@ -87,7 +87,7 @@ def test_billing_stream_stores_no_password(spark, scratch_dir):
     query.awaitTermination()
     assert [r.event_id for r in billing_stream.landed(spark, work).collect()] == ["evt_1"]
     rejected = spark.read.parquet(os.path.join(work, "rejected")).collect()
-    assert sorted((r.reason, r.body) for r in rejected if r.body) == [("not_object", "[]")]
+    assert sorted((r.reasons, r.body) for r in rejected if r.body) == [(["invalid_json"], "[]")]
     for name in ("landed", "rejected", "state/stripe_events", "state/accounts"):
         stored = spark.read.parquet(os.path.join(work, name))
         assert not [r for r in stored.collect() if "made-up-word" in str(r)], name
