@@ -5,10 +5,9 @@ with a ten-minute watermark, written in append mode, so every window is emitted
 once, after it is complete, to an exactly-once file sink.  State and progress
 live in the checkpoint folder, so a restarted query resumes where it stopped.
 
-A window is complete when the watermark passes its end, which needs newer
-rows.  A clock source (a folder of rows with ``method = 'CLOCK'``) advances
-event time when the log goes quiet; writing a clock row at the end of the
-input closes every open window.
+A window is complete when a row ten minutes past its end has come.  The last windows
+of the log stay open, as more of their rows may follow; whoever reads the results gets
+them as the stored log has them so far.
 """
 
 from __future__ import annotations
@@ -19,32 +18,24 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.operators.requests import QUOTAS, quota_of
+from billfold.operators.requests import QUOTAS, quota_of, request_quota_audit
+from billfold.sources import Tables
 from billfold.sources.schemas import schema
 
-CLOCK_METHOD = "CLOCK"
 LATENESS = "10 minutes"
-
-
-def _source(spark: SparkSession, log_folder: str, clock_folder: str) -> DataFrame:
-    log = (spark.readStream.schema(schema("request_log"))
-           .option("pathGlobFilter", "request_log*.parquet").parquet(log_folder))
-    clock = spark.readStream.schema(schema("request_log")).parquet(clock_folder)
-    return log.unionByName(clock)
+LOG_FILES = "request_log*.parquet"
+RESULT = ("quota STRING, ip STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
+          "requests BIGINT, max_allowed INT")
 
 
 def quota_query(stream: DataFrame, name: str, seconds: int, limit: int) -> DataFrame:
     """Windows over ``limit`` for one quota, as an append-mode streaming frame."""
-    kind = F.coalesce(quota_of(F.col("method"), F.col("path"), F.col("status")),
-                      F.when(F.col("method") == CLOCK_METHOD, F.lit("clock")))
-    rows = (stream.withColumn("quota", kind)
-            .filter(F.col("quota").isin(name, "clock"))
-            .withColumn("t", F.col("ts").cast("timestamp"))
-            .withWatermark("t", LATENESS))
-    # Counting by condition keeps the clock rows below the watermark: a filter on a
-    # grouping column would be pushed under it and stop event time.
-    counts = rows.groupBy("ip", F.window("t", f"{seconds} seconds").alias("w")).agg(
-        F.count_if(F.col("quota") == name).alias("requests"))
+    # Counting by condition keeps the rows of other quotas below the watermark: they
+    # tell the time as well.
+    rows = stream.select("ip", F.col("ts").cast("timestamp").alias("t"),
+                         F.coalesce(quota_of(F.col("method"), F.col("path"), F.col("status")) == name, F.lit(False)).alias("counts"))
+    counts = (rows.withWatermark("t", LATENESS).groupBy("ip", F.window("t", f"{seconds} seconds").alias("w"))
+              .agg(F.count_if("counts").alias("requests")))
     return (counts.filter(F.col("requests") > F.lit(limit))
             .select(F.lit(name).alias("quota"), "ip",
                     F.col("w.start").cast("timestamp_ntz").alias("window_start"),
@@ -55,67 +46,37 @@ def quota_query(stream: DataFrame, name: str, seconds: int, limit: int) -> DataF
 def start_quota_streams(spark: SparkSession, log_folder: str, work: str,
                         quotas=QUOTAS, trigger: dict | None = None):
     """Start one append-mode query per quota; results land in ``work/out/<quota>``."""
-    clock = os.path.join(work, "clock")
-    _clock_rows(spark, None).write.mode("append").parquet(clock)  # a stream needs its folder
-    stream = _source(spark, log_folder, clock)
-    queries = []
-    for name, seconds, limit in quotas:
-        q = (quota_query(stream, name, seconds, limit).writeStream.outputMode("append")
-             .format("parquet").option("path", os.path.join(work, "out", name))
-             .option("checkpointLocation", os.path.join(work, "checkpoints", name))
-             .trigger(**(trigger or {"processingTime": "1 second"}))
-             .queryName(f"quota_{name}_{abs(hash(work)) % 10**8}")
-             .start())
-        queries.append(q)
-    return queries
-
-
-def _clock_rows(spark: SparkSession, at) -> DataFrame:
-    """One clock row at time ``at``, or none."""
-    return spark.createDataFrame([] if at is None else [(at,)], "ts TIMESTAMP_NTZ").select(
-        F.col("ts").cast("timestamp_ntz").alias("ts"), F.lit(None).cast("string").alias("ip"),
-        F.lit(CLOCK_METHOD).alias("method"), F.lit(None).cast("string").alias("path"),
-        F.lit(None).cast("int").alias("status"), F.lit(None).cast("int").alias("latency_ms"))
-
-
-def advance_clock(spark: SparkSession, work: str, at) -> None:
-    """Write a clock row at ``at`` so windows that ended ten minutes before it are emitted."""
-    _clock_rows(spark, at).write.mode("append").parquet(os.path.join(work, "clock"))
-
-
-def closing_time(spark: SparkSession, log_folder: str, quotas=QUOTAS):
-    """When every window of the landed rows is over, lateness included; None without rows.
-
-    Later rows are still on time, as this is no further ahead than it must be.
-    """
-    last = (spark.read.schema(schema("request_log")).option("pathGlobFilter", "request_log*.parquet")
-            .parquet(log_folder).agg(F.max("ts")).first()[0])
-    return last and last + timedelta(seconds=max(s for _, s, _ in quotas) + 601)
-
-
-def read_results(spark: SparkSession, work: str, quotas=QUOTAS) -> DataFrame:
-    out = None
+    stream = (spark.readStream.schema(schema("request_log"))
+              .option("pathGlobFilter", LOG_FILES).parquet(log_folder))
+    return [quota_query(stream, name, seconds, limit).writeStream.outputMode("append")
+            .format("parquet").option("path", os.path.join(work, "out", name))
+            .option("checkpointLocation", os.path.join(work, "checkpoints", name))
+            .trigger(**(trigger or {"availableNow": True})).start()
+            for name, seconds, limit in quotas]
+
+
+def read_results(spark: SparkSession, log_folder: str, work: str, quotas=QUOTAS) -> DataFrame:
+    """Every emitted window, and those still open with the requests that the log holds so far."""
+    emitted = spark.createDataFrame([], RESULT)
     for name, _, _ in quotas:
-        df = spark.read.schema(
-            "quota STRING, ip STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
-            "requests BIGINT, max_allowed INT").parquet(os.path.join(work, "out", name))
-        out = df if out is None else out.unionByName(df)
-    return out
+        emitted = emitted.unionByName(spark.read.schema(RESULT).parquet(os.path.join(work, "out", name)))
+    log = spark.read.schema(schema("request_log")).option("pathGlobFilter", LOG_FILES).parquet(log_folder)
+    newest = log.agg(F.max("ts")).first()[0]
+    if newest is None:
+        return emitted
+    # Windows that ended before the longest one could still be open were all emitted.
+    since = newest - timedelta(minutes=10, seconds=2 * max(seconds for _, seconds, _ in quotas))
+    late = request_quota_audit(Tables(spark, None, request_log=log.where(F.col("ts") >= F.lit(since))), quotas)
+    still_open = late.where(F.col("window_end") > F.lit(newest - timedelta(minutes=10)))
+    return emitted.unionByName(still_open.join(emitted, ["quota", "ip", "window_start"], "left_anti"))
 
 
 def run_to_end(spark: SparkSession, log_folder: str, work: str, quotas=QUOTAS) -> DataFrame:
-    """Process the whole log as a stream, close the last windows, and return every
-    emitted window.  Running it again on the same ``work`` folder resumes from the
-    checkpoints and emits nothing twice."""
-    queries = start_quota_streams(spark, log_folder, work, quotas)
-    try:
-        for q in queries:
-            q.processAllAvailable()
-        advance_clock(spark, work, closing_time(spark, log_folder, quotas))
-        for _ in range(2):
-            for q in queries:
-                q.processAllAvailable()
-    finally:
-        for q in queries:
-            q.stop()
-    return read_results(spark, work, quotas)
+    """Process the log as far as it goes and return every window over its quota.
+
+    Running it again on the same ``work`` folder resumes from the checkpoints, counts
+    the rows that came since and emits nothing twice.
+    """
+    for query in start_quota_streams(spark, log_folder, work, quotas):
+        query.awaitTermination()
+    return read_results(spark, log_folder, work, quotas)

@@ -1,6 +1,7 @@
 """Multi-step jobs: idempotent migration, streams equal to batch runs, publishing,
 and the shape of the physical plans."""
 
+import json
 import os
 
 from pyspark.sql import functions as F
@@ -46,17 +47,33 @@ def _split_log(spark, folder, scratch):
 def test_quota_stream_equals_batch_and_survives_restart(spark, sf001, scratch_dir):
     src = _split_log(spark, sf001, scratch_dir)
     work = os.path.join(scratch_dir, "work")
-    queries = quota_stream.start_quota_streams(spark, src, work, SMALL_QUOTAS)
-    for q in queries:
-        q.processAllAvailable()
-        q.stop()
-    # A restart on the same checkpoints resumes and closes the remaining windows.
+    quota_stream.run_to_end(spark, src, work, SMALL_QUOTAS)
+    # A restart on the same checkpoints resumes and emits nothing twice.
     streamed = quota_stream.run_to_end(spark, src, work, SMALL_QUOTAS)
     batch = request_quota_audit(load_tables(spark, sf001), SMALL_QUOTAS)
     assert batch.count() > 0
     _same(streamed, batch)
 
 
+def test_quota_stream_counts_rows_that_come_after_a_restart(spark, scratch_dir):
+    src, work = os.path.join(scratch_dir, "log"), os.path.join(scratch_dir, "work")
+
+    def land(number, times):
+        rows = [{"ts": ts(f"2024-12-01 {at}"), "ip": "192.0.2.1", "method": "POST", "path": "/billing/checkout", "status": 200} for at in times]
+        part = os.path.join(scratch_dir, f"part{number}")
+        frame(spark, "request_log", rows).coalesce(1).write.parquet(part)
+        os.makedirs(src, exist_ok=True)
+        os.replace(next(e.path for e in os.scandir(part) if e.name.endswith(".parquet")), os.path.join(src, f"request_log_{number}.parquet"))
+        return sorted((r.window_start.hour, r.requests) for r in quota_stream.run_to_end(spark, src, work, (("checkout", 3600, 4),)).collect())
+
+    assert land(0, [f"09:0{i}:00" for i in range(5)]) == [(9, 5)]
+    assert land(1, ["09:30:00"] * 3) == [(9, 8)]
+    # The row of 9:55 is eight minutes late; the last one closes the hour.
+    assert land(2, ["10:03:00"]) == [(9, 8)]
+    assert land(3, ["09:55:00"] + ["11:20:00"] * 5) == [(9, 9), (11, 5)]
+    assert land(4, ["11:21:00"]) == [(9, 9), (11, 6)]
+
+
 def test_billing_stream_ends_equal_to_batch_fold(spark, odd, scratch_dir):
     t = load_tables(spark, odd)
     src = os.path.join(scratch_dir, "src")
@@ -75,6 +92,43 @@ def test_billing_stream_ends_equal_to_batch_fold(spark, odd, scratch_dir):
         _same(out[name].select(*df.columns), df)
 
 
+def _deliver(spark, scratch, number, deliveries):
+    """Land made-up deliveries (received_at, event id, email, created) as one file of the stream's source."""
+    rows = [{"received_at": ts(at), "body": json.dumps({"id": event, "type": "invoice.payment_succeeded", "created": created, "data": {
+        "object": {"id": f"in_{event}", "object": "invoice", "customer_email": email, "amount_paid": 5}}})} for at, event, email, created in deliveries]
+    part, src = os.path.join(scratch, f"part{number}"), os.path.join(scratch, "src")
+    frame(spark, "webhook_events", rows).coalesce(1).write.parquet(part)
+    os.makedirs(src, exist_ok=True)
+    os.replace(next(e.path for e in os.scandir(part) if e.name.endswith(".parquet")), os.path.join(src, f"webhook_events_{number}.parquet"))
+    return src
+
+
+def test_billing_stream_reads_only_the_accounts_of_a_batch(spark, scratch_dir, monkeypatch):
+    folded = []
+    fold = billing_stream.fold_accounts
+
+    def watched(t, keys, events):
+        folded.append(sorted(r.event_id for r in events.collect()))
+        return fold(t, keys, events)
+
+    monkeypatch.setattr(billing_stream, "fold_accounts", watched)
+    accounts = [{"id": i, "email": f"{name}@example.test", "devicelimit": 1} for i, name in enumerate("abc")]
+    t = tables(spark, plans=plans(), accounts=accounts, subscriptions=[{"id": i, "userid": i, "plan_id": "basic", "status": "active"} for i in range(3)])
+    a, b, c = (x["email"] for x in accounts)
+    batches = [[("2024-01-02", "e1", a, 1700000000), ("2024-01-02", "e2", b, 1700000001), ("2024-01-02", "e3", None, 1700000002)],
+               [("2024-01-03", "e4", a, 1600000000)],
+               # An earlier delivery of e2 names another account; then only the first account gets news.
+               [("2024-01-01", "e2", c, 1700000003)], [("2024-01-05", "e5", b, 1700000009)]]
+    for number, rows in enumerate(batches):
+        src = _deliver(spark, scratch_dir, number, rows)
+        streamed = billing_stream.run_to_end(t, src, os.path.join(scratch_dir, "work"))
+    assert folded == [["e1", "e2", "e3"], ["e1", "e4"], ["e2"], ["e5"]]
+    batch = replay(t.replace(webhook_events=spark.read.parquet(src)))
+    for name, df in [("subscriptions", batch.subscriptions), ("accounts", batch.accounts),
+                     ("subscription_history", batch.history), ("stripe_events", batch.ledger)]:
+        _same(streamed[name].select(*df.columns), df)
+
+
 def test_billing_stream_stores_no_password(spark, scratch_dir):
     # Deliveries made up for the test; the second is cut short, so it is rejected.
     body = ('{"id":"evt_1","type":"checkout.session.completed","created":1700000000,"data":{"object":'
@@ -85,7 +139,7 @@ def test_billing_stream_stores_no_password(spark, scratch_dir):
     t = tables(spark, plans=plans())
     query = billing_stream.start(t, os.path.join(src, "webhook_events.parquet"), work, name_pattern="*.parquet")
     query.awaitTermination()
-    assert [r.event_id for r in billing_stream.landed(spark, work).collect()] == ["evt_1"]
+    assert [r.event_id for r in spark.read.parquet(os.path.join(work, "landed")).collect()] == ["evt_1"]
     rejected = spark.read.parquet(os.path.join(work, "rejected")).collect()
     assert sorted((r.reasons, r.body) for r in rejected if r.body) == [(["invalid_json"], "[]")]
     for name in ("landed", "rejected", "state/stripe_events", "state/accounts"):
