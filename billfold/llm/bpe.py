@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.llm.piece_store import PieceStore, gather
+from billfold.llm.pieces import PieceEncoder, gather
 from billfold.llm.vocabulary import Vocabulary, vocabulary
 
 NO_PAIR = np.iinfo(np.int64).max
@@ -37,20 +37,30 @@ class WordMerger:
             raise ValueError("the vocabulary's merges do not build on earlier ones")
         self.keys, self.ranks, self.merged = pairs[np.argsort(pairs[:, 0])].T.copy()
 
-    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in a row, and how many each has."""
-        special = self.vocab.special
-        data = [b"" if w in special else w.encode() for w in words]
-        length = np.fromiter(map(len, data), np.int64, len(data))
-        ids = self.vocab.byte_ids[np.frombuffer(b"".join(data), np.uint8)]
-        word = np.repeat(np.arange(len(words)), length)
-        named = [(i, special[w]) for i, w in enumerate(words) if w in special]
-        done = [np.array(named, np.int64).reshape(-1, 2).T]
+    def encode(self, data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the words ``data[start:end]`` in a row, and how many each has."""
+        length, named = end - start, []
+        for text, number in self.vocab.special.items():
+            text = np.frombuffer(text.encode(), np.uint8)
+            same = np.flatnonzero(length == len(text))
+            same = same[(data[start[same, None] + np.arange(len(text))] == text).all(1)]
+            named.append(np.stack((same, np.full(len(same), number))))
+            length = length.copy()
+            length[same] = 0
+        word = np.repeat(np.arange(len(start)), length)
+        ids = self.vocab.byte_ids[gather(data, start, length)]
+        done = [np.zeros((2, 0), np.int64), *named]
+        # For each symbol the rank of its pair with the next one, and what they merge to.
+        ranks, merged = np.full(len(ids), NO_PAIR), np.zeros(len(ids), np.int64)
+        changed = np.arange(len(ids))
         while len(ids):
-            keys = ids[:-1] * self.size + ids[1:]
+            ranks[changed] = NO_PAIR
+            changed = changed[changed < len(ids) - 1]
+            changed = changed[word[changed] == word[changed + 1]]
+            keys = ids[changed] * self.size + ids[changed + 1]
             at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-            found = (self.keys[at] == keys) & (word[1:] == word[:-1])
-            ranks = np.append(np.where(found, self.ranks[at], NO_PAIR), NO_PAIR)
+            found = self.keys[at] == keys
+            ranks[changed[found]], merged[changed[found]] = self.ranks[at[found]], self.merged[at[found]]
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.repeat(np.minimum.reduceat(ranks, first), np.diff(np.append(first, len(ids))))
             hit = np.flatnonzero((ranks == lowest) & (ranks < NO_PAIR))
@@ -58,19 +68,25 @@ class WordMerger:
             opens = np.append(True, np.diff(hit) != 1)[:len(hit)]
             since = np.arange(len(hit)) - np.flatnonzero(opens)[np.cumsum(opens) - 1] if len(hit) else hit
             hit = hit[since % 2 == 0]
-            ids[hit] = self.merged[at[hit]]
+            ids[hit] = merged[hit]
             over = lowest == NO_PAIR
             done.append(np.stack((word[over], ids[over])))
             keep = ~over
             keep[hit + 1] = False
-            ids, word = ids[keep], word[keep]
+            # Only pairs beside a merge are looked up again.
+            beside = np.zeros(len(ids), bool)
+            beside[hit] = True
+            beside = beside[keep]
+            beside[:-1] |= beside[1:]
+            changed = np.flatnonzero(beside)
+            ids, word, ranks, merged = ids[keep], word[keep], ranks[keep], merged[keep]
         word, ids = np.concatenate(done, axis=1)
-        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(words))
+        return ids[np.argsort(word, kind="stable")], np.bincount(word, minlength=len(start))
 
 
 @lru_cache(maxsize=2)
-def _store(path: str) -> PieceStore:
-    return PieceStore(WordMerger(vocabulary(path)).encode)
+def _encoder(path: str) -> PieceEncoder:
+    return PieceEncoder(WordMerger(vocabulary(path)).encode, vocabulary(path).special, blanks=True)
 
 
 @lru_cache(maxsize=2)
@@ -84,8 +100,7 @@ def encode(text: Column, tokenizer: str) -> Column:
     """Token ids of ``text`` (null: empty) under a byte-level BPE file, as an array of ints."""
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        pieces = vocabulary(tokenizer).pieces
-        found, sizes = _store(tokenizer).encode_texts((pieces(t.as_py() or "") for t in texts), len(texts))
+        found, sizes = _encoder(tokenizer).encode_texts((t.as_py() or "" for t in texts), len(texts))
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), found)
 
     return ids(text)

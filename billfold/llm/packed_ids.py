@@ -10,19 +10,18 @@ Packing takes 64 ids at a time into ``width`` words of 64 bits.
 
 from __future__ import annotations
 
-import re
+import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from billfold.llm.piece_store import PieceStore
+from billfold.llm.pieces import PieceEncoder
 from billfold.llm.vocabulary import byte_characters
 from billfold.session import work_dir
 
@@ -30,14 +29,12 @@ BLOCK_IDS = 1 << 20
 BLOCKS = ("file INT, block INT, before BIGINT, width INT, n_ids BIGINT, "
           "doc_ids ARRAY<BIGINT>, ends ARRAY<BIGINT>, data BINARY")
 DOCUMENTS = ("file INT, before BIGINT, doc_id BIGINT, n_tokens BIGINT, ids_crc32 BIGINT")
-# What merges never cross: endings after an apostrophe, words, single digits, runs of symbols.
-PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
-STEP_CHARACTERS = 1_000_000
-STEPS = regex.compile(rf"(?s).{{1,{STEP_CHARACTERS}}}\P{{White_Space}}*")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
     """``ids`` at ``width`` bits each, filled up with zeros to a multiple of 64 ids."""
+    if len(ids) and (ids.min() < 0 or int(ids.max()) >> width):
+        raise ValueError(f"ids beyond {width} bits")
     lanes = np.zeros((-(-len(ids) // 64), 64), np.uint64)
     lanes.reshape(-1)[:len(ids)] = ids
     words = np.zeros((len(lanes), width), np.uint64)
@@ -63,60 +60,52 @@ def unpack(data: bytes, width: int, count: int) -> np.ndarray:
     return lanes.reshape(-1)[:count]
 
 
-class WordEncoder:
-    """Ids of texts by the tokenizers library, for files that drop blanks and mark the ends of words.
+def _lower(text: str, normalize: Callable[[str], str]) -> str:
+    """Composed and in lower case as the file's normalizer has it, but faster where Python's rules are the same."""
+    if text.isascii():
+        return text.lower()
+    return normalize(text) if "\u03a3" in text else unicodedata.normalize("NFC", text).lower()
 
-    The file's normalizer and model do the work; each distinct piece goes to the model once.
-    """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
-        self.normalize, self.model = tokenizer.normalizer.normalize_str, tokenizer.model
-        self.special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
-        self.split = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
-        self.letters = byte_characters()
-        self.store = PieceStore(self.encode)
-
-    def encode(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces in a row, and how many each has."""
-        ids, length = [], []
-        for piece in pieces:
-            if piece in self.special:
-                found = [self.special[piece]]
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> tuple[PieceEncoder, int]:
+    """Encodes texts by the tokenizers library, for files that drop blanks and mark the ends of words; and its number of ids.
+
+    The file's model does the merging; each distinct piece goes to it once.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(path)
+    model, normalizer, letters = tokenizer.model, tokenizer.normalizer, byte_characters()
+    special = {t.content.encode(): i for i, t in tokenizer.get_added_tokens_decoder().items()}
+
+    def encode(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        ids, length, data = [], [], data.tobytes()
+        for a, b in zip(start.tolist(), end.tolist()):
+            piece = data[a:b]
+            if piece in special:
+                found = [special[piece]]
             else:
-                written = piece if piece.isascii() and piece.isprintable() else "".join([self.letters[b] for b in piece.encode()])
-                found = [token.id for token in self.model.tokenize(written)]
+                written = piece.decode() if piece.isascii() and piece.isalnum() else "".join([letters[x] for x in piece])
+                found = [token.id for token in model.tokenize(written)]
             ids += found
             length.append(len(found))
         return np.array(ids, np.int32), np.array(length, np.int64)
 
-    def pieces(self, text: str) -> Iterator[list[str]]:
-        """The text's pieces in order; a long text is cut before blanks and given in several steps."""
-        for step in [text] if len(text) <= STEP_CHARACTERS else (m.group() for m in STEPS.finditer(text)):
-            special = self.special and any(s in step for s in self.special)
-            found = []
-            for part in self.split.split(step) if special else [step]:
-                if part in self.special:
-                    found.append(part)
-                else:
-                    found += PIECES.findall(part.lower() if part.isascii() else self.normalize(part))
-            yield found
+    return (PieceEncoder(encode, [s.decode() for s in special], blanks=False, normalize=lambda text: _lower(text, normalizer.normalize_str)),
+            1 + max(tokenizer.get_vocab().values()))
 
 
-@lru_cache(maxsize=2)
-def _encoder(path: str) -> WordEncoder:
-    return WordEncoder(path)
-
-
-def write_packed(docs: DataFrame, path: str, tokenizer: str, width: int, end_id: int) -> None:
+def write_packed(docs: DataFrame, path: str, tokenizer: str, end_id: int) -> None:
     """Encode ``docs`` (doc_id, text) and write their ids, ``end_id`` after each, by ascending doc_id.
 
+    The vocabulary of the tokenizer file gives the bits of an id.
     A null text is empty; documents without an id come first; repeated ids follow
     each other, ordered by text.  The tokenizer file must lower-case texts, drop blanks and
-    split as ``PIECES`` does.
+    cut out letters, single digits and other runs.
     """
+    width = max(word_encoder(tokenizer)[1] - 1, end_id, 1).bit_length()
+
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file, block, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
@@ -126,8 +115,7 @@ def write_packed(docs: DataFrame, path: str, tokenizer: str, width: int, end_id:
                 # About BLOCK_IDS characters, so fewer ids, in whole documents.
                 to = at + max(1, int(np.searchsorted(np.cumsum(lengths[at:]), 2 * BLOCK_IDS, side="right")))
                 part = batch.slice(at, to - at)
-                encoder = _encoder(tokenizer)
-                ids, sizes = encoder.store.encode_texts((encoder.pieces(t.as_py() or "") for t in part["text"]), len(part))
+                ids, sizes = word_encoder(tokenizer)[0].encode_texts((t.as_py() or "" for t in part["text"]), len(part))
                 ends = np.cumsum(sizes + 1)
                 ids = np.insert(ids, np.cumsum(sizes), end_id)
                 yield pa.RecordBatch.from_arrays(
@@ -166,8 +154,8 @@ def read_packed(spark: SparkSession, path: str) -> DataFrame:
             .select("doc_id", (F.col("files_before") + F.col("before")).alias("start"), "n_tokens", "ids_crc32"))
 
 
-def packed_documents(spark: SparkSession, folder: str, tokenizer: str, width: int = 16, end_id: int = 2) -> DataFrame:
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str, end_id: int = 2) -> DataFrame:
     """Write the ids of all documents of a folder of tables to a new store and read it back."""
     path = work_dir(spark, "packed-ids")
-    write_packed(spark.read.parquet(f"{folder}/documents.parquet"), path, tokenizer, width, end_id)
+    write_packed(spark.read.parquet(f"{folder}/documents.parquet"), path, tokenizer, end_id)
     return read_packed(spark, path)

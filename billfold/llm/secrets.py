@@ -111,7 +111,7 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of each text of ``docs`` (doc_id, salt, text) that has any: an array ``spans`` by start, then kind.
 
     ``reach`` is where the spans before one end.  Texts are told apart by doc_id and
-    salt, a hash of the text; rows that are stored twice give one row.
+    salt, a 64-bit hash of the text; rows that are stored twice give one row.
     """
     earlier = Window.partitionBy(*KEY).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
     spans = link_parts(materialize(find_parts(docs))).withColumn("reach", F.coalesce(F.max("end").over(earlier), F.lit(0)))
@@ -119,12 +119,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("salt", F.hash("text"))
+    return docs.withColumn("salt", F.xxhash64("text"))
 
 
 def mask_secrets(docs: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in column text replaced by ``mask``; other columns stay as they are."""
-    keyed = docs.withColumn("_salt", F.hash("text"))
+    keyed = docs.withColumn("_salt", F.xxhash64("text"))
     found = find_secrets(keyed.select("doc_id", F.col("_salt").alias("salt"), "text")).withColumnsRenamed(
         {"doc_id": "_doc_id", "salt": "_found_salt", "spans": "_spans"})
     both = keyed.join(found, keyed.doc_id.eqNullSafe(found._doc_id) & (keyed._salt == found._found_salt), "left")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from billfold.llm.words import NOT_BLANK, mix, slabs
 
 WINDOWS = "bucket int, ids array<bigint>, salts binary, counts binary, low binary, high binary, hashes binary"
-MARKS = "id bigint, salt int, places binary"
+MARKS = "id bigint, salt bigint, places binary"
 KEPT = "n_words bigint, n_removed bigint, removed array<struct<start: bigint, end: bigint>>, kept string"
 # Bytes of a hash that are sent; its bucket stands for the highest bits.
 HASH_BYTES = 7
@@ -49,7 +49,7 @@ def split_repeats(hashes: np.ndarray, ids: np.ndarray, salts: np.ndarray, places
 def _pack(bucket: int, ids: np.ndarray, salts: np.ndarray, text: np.ndarray, places: np.ndarray, hashes: np.ndarray) -> dict:
     """Windows in text order as one row; without hashes they are known to be repeated."""
     opens = np.flatnonzero(np.append(True, text[1:] != text[:-1]))
-    return {"bucket": bucket, "ids": ids[text[opens]], "salts": salts[text[opens]].astype("<i4").tobytes(),
+    return {"bucket": bucket, "ids": ids[text[opens]], "salts": salts[text[opens]].astype("<i8").tobytes(),
             "counts": np.diff(np.append(opens, len(text))).astype("<u4").tobytes(),
             "low": (places & 0xFFFF).astype("<u2").tobytes(),
             "high": (places >> 16).astype("<u4").tobytes() if places.max() >> 16 else b"",
@@ -64,7 +64,7 @@ def _unpack(row: dict) -> tuple[np.ndarray, ...]:
     hashes = np.zeros((len(places) if row["hashes"] else 0, 8), np.uint8)
     hashes[:, :HASH_BYTES] = np.frombuffer(row["hashes"], np.uint8).reshape(-1, HASH_BYTES)
     return (hashes.view("<u8").ravel(), np.repeat(np.array(row["ids"], np.int64), counts),
-            np.repeat(np.frombuffer(row["salts"], "<i4"), counts), places)
+            np.repeat(np.frombuffer(row["salts"], "<i8"), counts), places)
 
 
 def _arrow(rows: list[dict], ddl: str) -> pa.Table:
@@ -109,7 +109,7 @@ def _mark(buckets: int):
             _, later = split_repeats(*fresh)
             known.append(tuple(c[later] for c in fresh[1:]))
         ids, salts, places = (np.concatenate(c) for c in zip(*known))
-        bucket = (mix(ids.view(np.uint64) ^ salts.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        bucket = (mix(ids.view(np.uint64) ^ salts.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         order = np.lexsort((places, salts, ids, bucket))
         ids, salts, places, bucket = ids[order], salts[order], places[order], bucket[order]
         opens = np.append(True, (ids[1:] != ids[:-1]) | (salts[1:] != salts[:-1]))[:len(ids)]
@@ -157,12 +157,12 @@ def remove_repeats(docs: DataFrame, size: int = 20, buckets: int | None = None)
 
     Returns doc_id, n_words, n_removed, the removed intervals of words, and the kept
     words joined by single spaces.  Earlier means a smaller doc_id (null is smallest),
-    then an earlier place; rows of one id go by a hash of their text, and equal rows
+    then an earlier place; rows of one id go by a 64-bit hash of their text, and equal rows
     count as one document, so neither loses words to the other.  A null text is empty.
     ``buckets`` divides the work; it defaults to the session's shuffle partitions.
     """
     buckets = buckets or int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)).alias("id"), F.hash("text").alias("salt"))
+    docs = docs.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("salt"))
     marks = (hashed_windows(docs.select("id", "salt", "text"), size, buckets)
              .groupBy("bucket").applyInArrow(_mark(buckets), WINDOWS)
              .groupBy("bucket").applyInArrow(_gather, MARKS))

@@ -34,31 +34,71 @@ NOT_NEWLINE = ~_flags((0x0A, 0x0A))
 _BYTE_VALUES = np.random.default_rng(20240701).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _LOWER_VALUES = _BYTE_VALUES.copy()
 _LOWER_VALUES[0x41:0x5B] = _BYTE_VALUES[0x61:0x7B]
+_BYTES = np.arange(1, 257, dtype=np.uint64)
+_LOWER_BYTES = _BYTES.copy()
+_LOWER_BYTES[0x41:0x5B] = _BYTES[0x61:0x7B]
+_BASE = 0x9E3779B97F4A7C15
+# Some long texts of a regular build have equal hashes modulo 2^64 under any base, so those
+# of bytes are joined with a second one, modulo a prime.
+_PRIME, _SECOND_BASE = (1 << 31) - 1, 1_178_694_541
+_STEP = 2048
 
 
-_BASE = 0x9E3779B97F4A7C15
+class _Powers:
+    """Powers of a number modulo 2^64, or modulo a prime below 2^31, made from two short tables."""
 
+    def __init__(self, base: int, size: int, prime: int | None = None):
+        modulus = prime or 1 << 64
+        self.prime = prime and np.uint64(prime)
+        self.low, self.high = (self._table(pow(base, step, modulus), count, modulus) for step, count in ((1, _STEP), (_STEP, size // _STEP + 1)))
 
-_INVERSE = pow(_BASE, -1, 1 << 64)
-_POWERS: dict[int, np.ndarray] = {}
+    @staticmethod
+    def _table(base: int, count: int, modulus: int) -> np.ndarray:
+        out = np.ones(count, np.uint64)
+        done = 1
+        while done < count:
+            more = out[:min(done, count - done)] * np.uint64(pow(base, done, modulus))
+            out[done:done + len(more)] = more if modulus >> 64 else more % np.uint64(modulus)
+            done += len(more)
+        return out
 
+    def first(self, count: int) -> np.ndarray:
+        """The powers from 0 to ``count - 1``."""
+        out = np.multiply.outer(self.high[:-(-count // _STEP)], self.low).ravel()[:count]
+        return np.remainder(out, self.prime, out=out) if self.prime else out
 
-def _powers(base: int, size: int) -> np.ndarray:
-    """At least ``size`` powers of ``base``, kept for the next call."""
-    if len(_POWERS.get(base, ())) < size:
-        out = np.full(1 << int(size).bit_length(), base, np.uint64)
-        out[0] = 1
-        _POWERS[base] = np.cumprod(out, out=out)
-    return _POWERS[base]
+    def at(self, exponents: np.ndarray) -> np.ndarray:
+        out = self.high[exponents // _STEP] * self.low[exponents % _STEP]
+        return out % self.prime if self.prime else out
 
 
-def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """Rabin-Karp hashes (modulo 2^64) of ``values[start:end]`` for many spans at once."""
-    n = len(values)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(values * _powers(_BASE, n)[:n], out=sums[1:])
+def _sums_between(terms: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    sums = np.zeros(len(terms) + 1, np.uint64)
+    np.cumsum(terms, out=sums[1:])
+    return sums[end] - sums[start]
+
+
+def _polynomials(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     # An odd base has an inverse, which moves every span to the same power.
-    return mix((sums[end] - sums[start]) * _powers(_INVERSE, n + 1)[start])
+    found = _sums_between(values * _Powers(_BASE, len(values)).first(len(values)), start, end)
+    return found * _Powers(pow(_BASE, -1, 1 << 64), len(values)).at(start)
+
+
+def span_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Rabin-Karp hashes (modulo 2^64) of ``values[start:end]`` for many short spans at once."""
+    return mix(_polynomials(values, start, end))
+
+
+def text_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hashes of the bytes ``data[start:end]`` for many spans of any length; with ``lower``, A-Z count as a-z."""
+    first = _polynomials((_LOWER_VALUES if lower else _BYTE_VALUES)[data], start, end)
+    small = (_LOWER_BYTES if lower else _BYTES)[data]
+    terms = small * _Powers(_SECOND_BASE, len(data), _PRIME).first(len(data))
+    if len(data) >> 24:  # sums of longer spans would pass 64 bits
+        terms %= np.uint64(_PRIME)
+    second = _sums_between(terms, start, end) % np.uint64(_PRIME)
+    second = second * _Powers(pow(_SECOND_BASE, -1, _PRIME), len(data), _PRIME).at(start) % np.uint64(_PRIME)
+    return mix(first ^ mix(second))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -116,8 +156,7 @@ class Spans:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        values = (_LOWER_VALUES if self.lower else _BYTE_VALUES)[self.slab.data]
-        return span_hashes(values, self.start, self.end)
+        return text_hashes(self.slab.data, self.start, self.end, self.lower)
 
     def windows(self, size: int) -> np.ndarray:
         """First spans of all runs of ``size`` consecutive spans within one text."""

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from billfold.llm import chat, ordinal, secrets
 
+# Shifts and made-up passwords whose texts have equal 32-bit hashes.
+SAME_HASH = [(0, "madeup000000277010"), (9, "madeup000000249119")]
 BASE = [("assign", re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", re.I | re.A), 2, 12),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 18), ("hex", re.compile("[0-9a-f]+"), 0, 16)]
 
@@ -23,6 +25,14 @@ def test_secrets_equal_plain_patterns(spark, odd_docs):
     assert sorted(got, key=str) == sorted(want, key=str)
 
 
+def test_texts_of_one_id_keep_their_own_secrets(spark):
+    # Made-up passwords; the two texts have the same 32-bit hash (Spark's hash function).
+    texts = [f"{'- ' * shift}password: {word}" for shift, word in SAME_HASH]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id BIGINT, text STRING")
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    assert {r.text for r in secrets.mask_secrets(docs).collect()} == {f"{'- ' * shift}[secret]" for shift, _ in SAME_HASH}
+
+
 def test_weak_secrets_need_their_complement(spark):
     # Made-up credentials.
     weak = "Zx9Kq2Lm8Pq4Rt7Yv1Bn3"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from billfold.llm import bpe, packed_ids, token_counts
+from billfold.llm import bpe, packed_ids, pieces, token_counts
 
 
 def library_ids(path, text):
@@ -24,7 +24,7 @@ def test_counts_and_ids_equal_the_library(odd_docs, tokenizer_dir):
 
 def test_packed_ids_read_back(odd_docs, tokenizer_dir, spark, scratch_dir):
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
-    packed_ids.write_packed(odd_docs, f"{scratch_dir}/ids", path, 16, 2)
+    packed_ids.write_packed(odd_docs, f"{scratch_dir}/ids", path, 2)
     got = packed_ids.read_packed(spark, f"{scratch_dir}/ids").orderBy("start").collect()
     docs = sorted(((r.doc_id, r.text) for r in odd_docs.collect()), key=lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, (r[1] or "").encode()))
     at = 0
@@ -42,11 +42,25 @@ def test_word_ids_of_mixed_characters_equal_the_library(tokenizer_dir, monkeypat
     texts = ["".join(draw.choice(parts, draw.integers(0, 40))) for _ in range(2000)]
     library = Tokenizer.from_file(path)
     expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
-    encoder = packed_ids.WordEncoder(path)
-    for longest in (packed_ids.STEP_CHARACTERS, 5):  # whole texts, then texts cut into steps before blanks
-        monkeypatch.setattr(packed_ids, "STEP_CHARACTERS", longest)
-        monkeypatch.setattr(packed_ids, "STEPS", packed_ids.regex.compile(rf"(?s).{{1,{longest}}}\P{{White_Space}}*"))
-        ids, sizes = encoder.store.encode_texts(map(encoder.pieces, texts), len(texts))
+    for longest in (pieces.STEP, 5):  # whole texts, then texts cut into steps before spaces
+        monkeypatch.setattr(pieces, "STEP", longest)
+        ids, sizes = packed_ids.word_encoder(path)[0].encode_texts(texts, len(texts))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
+
+
+def test_byte_ids_of_mixed_characters_equal_the_library(tokenizer_dir, monkeypatch):
+    path = os.path.join(tokenizer_dir, "byte_bpe_50k.json")
+    parts = [" ", "  ", "\n", "\t ", "a", "b's", "'s", "'re", "'", "r", "e", "'l", "l", "don't", "9", "12", "é", "\u2003", "\x1c", "\0", "!!",
+             "<|endoftext|>", "漢字", "  \n", " '", "aaaa", "😀"]
+    draw = np.random.default_rng(2)
+    texts = ["".join(draw.choice(parts, draw.integers(0, 30))) for _ in range(2000)]
+    library = Tokenizer.from_file(path)
+    expected = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    # Few pieces are remembered, so that most are forgotten and encoded again.
+    for longest, remembered in ((pieces.STEP, pieces.REMEMBERED), (5, 40)):
+        monkeypatch.setattr(pieces, "STEP", longest)
+        monkeypatch.setattr(pieces, "REMEMBERED", remembered)
+        ids, sizes = bpe._encoder(path).encode_texts(texts, len(texts))
         assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == expected
 
 
@@ -54,3 +68,8 @@ def test_word_ids_of_mixed_characters_equal_the_library(tokenizer_dir, monkeypat
 def test_packing_round_trip(width):
     ids = np.random.default_rng(1).integers(0, 2**width, 1001)
     assert (packed_ids.unpack(packed_ids.pack(ids, width), width, len(ids)) == ids).all()
+
+
+def test_packing_refuses_ids_beyond_the_width():
+    with pytest.raises(ValueError):
+        packed_ids.pack(np.array([70_000]), 16)
