@@ -53,6 +53,15 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
+def limit_batches(spark: SparkSession, rows: int = 2000) -> None:
+    """Send at most ``rows`` rows at a time to Python code of the session.
+
+    Spark's own limit of 10,000 is made for short rows; of whole texts, each task would hold
+    hundreds of megabytes inside and outside the JVM.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
+
+
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, if any."""
     value = spark.conf.get("spark.checkpoint.dir", None)

@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from billfold.llm import bpe, decontamination, near_copies, ordinal, secrets
-from billfold.session import work_dir
+from billfold.session import limit_batches, work_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the quality classifier, fitted on the folder's labels, rejects."""
+    limit_batches(spark)
     ratings = ordinal.ratings_from_labels(spark.read.parquet(f"{folder}/labels.parquet"))
     return ordinal.rate(docs, ordinal.fit(docs, ratings)).where("kept").select(docs.columns)
 
@@ -26,11 +27,13 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
     Documents without words all stay.
     """
+    limit_batches(spark)
     return near_copies.drop_near_copies(docs)
 
 
 def cut_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut benchmark passages out of the texts; a document of which no word is left goes."""
+    limit_batches(spark)
     found = decontamination.find_items(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     hit = F.col("found.n_hit") > 0
     return (found.where(~hit | (F.col("found.n_hit") < F.col("found.n_words")))
@@ -47,6 +50,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, and whether they decode to its text again."""
+    limit_batches(spark)
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     coded = docs.select("doc_id", "text", bpe.encode(F.col("text"), tokenizer).alias("ids"))
     return coded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"),
