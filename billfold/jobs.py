@@ -11,8 +11,8 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billfold.operators import (analytics, audits, backfill, changes, customers, devices, events, feed, lifetimes,
-                                reconciliation, recovery, rejects, reports, requests, status, summaries)
+from billfold.operators import (analytics, audits, backfill, changes, conversion, customers, devices, events, feed, growth, lifetimes, merging,
+                                missed, recognition, reconciliation, recovery, rejects, reports, requests, service, status, summaries)
 from billfold.session import work_dir
 from billfold.sources import Tables, load_tables
 from billfold.sources.sinks import latest_batch, publish, read_published
@@ -63,6 +63,9 @@ revenue_movements = _job(lifetimes.revenue_movements)
 account_tenure = _job(lifetimes.account_tenure)
 retention_cohorts = _job(lifetimes.retention_cohorts)
 payment_recovery = _job(recovery.payment_recovery)
+revenue_recognition = _job(recognition.revenue_recognition)
+checkout_conversion = _job(conversion.checkout_conversion)
+limit_forecast = _job(growth.limit_forecast)
 
 # Reports.
 payment_issues = _job(reports.payment_issues)
@@ -87,6 +90,7 @@ constraint_audit = _job(audits.constraint_audit)
 duplicate_accounts = _job(customers.duplicate_accounts)
 provider_reconciliation = _job(reconciliation.provider_reconciliation)
 arrival_order_drift = _job(feed.arrival_order_drift)
+missed_events = _job(missed.missed_events)
 
 # Summaries.
 system_health = _job(summaries.system_health)
@@ -201,6 +205,7 @@ subscription_as_of = _job(events.subscription_as_of)
 validate_checkout_requests = _job(requests.validate_checkout_requests)
 resolve_plan = _job(requests.resolve_plan)
 request_quota_audit = _job(requests.request_quota_audit)
+service_levels = _job(service.service_levels)
 
 
 # Multi-step jobs and streams.
@@ -221,6 +226,14 @@ def account_change_feed(spark: SparkSession, folder: str) -> DataFrame:
     return _published(spark, "account_change_feed", feed.account_change_feed(_t(spark, folder)))
 
 
+def merge_accounts(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the six tables with duplicate accounts merged; returns what each surviving account holds."""
+    tables, report = merging.merge_accounts(_t(spark, folder))
+    root = work_dir(spark, "merged-accounts")
+    publish(spark, root, 1, tables | {"merged": report})
+    return read_published(spark, root, "merged")
+
+
 def replay_billing_events(spark: SparkSession, folder: str) -> DataFrame:
     from billfold.plans import replay
     return replay.replay_billing_events(_t(spark, folder))

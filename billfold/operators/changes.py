@@ -176,8 +176,8 @@ def end_subscriptions(t: Tables, users: DataFrame | None = None,
 
     ``users`` is a ``userid`` frame, by default the disabled accounts.  Returns
     the next subscriptions and accounts tables (entitlements of those users
-    synced) and one ``subscription_ended`` history row per user that has a
-    subscription, whether or not a row changed.
+    synced) and one ``subscription_ended`` history row per given user, whether or
+    not a row changed or the user has any.
     """
     now = ts(as_of)
     if users is None:
@@ -191,9 +191,8 @@ def end_subscriptions(t: Tables, users: DataFrame | None = None,
         "ended_at": F.when(hit, now).otherwise(F.col("ended_at")),
         "updated_at": F.when(hit, now).otherwise(F.col("updated_at"))}), "subscriptions")
     accounts = backfill.sync_entitlements(t.replace(subscriptions=nxt), users=cmd)
-    first = (nxt.join(cmd, "userid", "left_semi").groupBy("userid")
-             .agg(F.min_by(F.struct("id", "plan_id", "status"), F.col("id")).alias("s")))
-    history = first.select("userid", F.col("s.id").alias("subscription_id"), "s.plan_id",
+    first = nxt.groupBy("userid").agg(F.min_by(F.struct("id", "plan_id", "status"), F.col("id")).alias("s"))
+    history = cmd.join(first, "userid", "left").select("userid", F.col("s.id").alias("subscription_id"), "s.plan_id",
                            "s.status", F.lit("subscription_ended").alias("event_type"),
                            F.lit("Subscription ended").alias("description"),
                            F.lit(None).cast("string").alias("metadata"), now.alias("created_at"))

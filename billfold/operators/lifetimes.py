@@ -74,19 +74,19 @@ FROM accounts a LEFT JOIN rows ON rows.userid = a.id LEFT JOIN days ON days.user
 """
 
 
-def _month_of(day: Column) -> Column:
+def month_of(day: Column) -> Column:
     """The month of a date as months since year 0."""
     return F.year(day) * 12 + F.month(day) - 1
 
 
-def _month_name(month: Column) -> Column:
+def month_name(month: Column) -> Column:
     return F.format_string("%04d-%02d", F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"))
 
 
 def retention_cohorts(t: Tables, as_of: str = AS_OF) -> DataFrame:
     """How many accounts of each starting month are subscribed on at least one date of each later month."""
-    last = _month_of(F.date_sub(F.to_date(ts(as_of)), 1))
-    month = lambda day: _month_of(F.date_from_unix_date(day))
+    last = month_of(F.date_sub(F.to_date(ts(as_of)), 1))
+    month = lambda day: month_of(F.date_from_unix_date(day))
     days = subscribed_days(t.subscriptions, as_of).join(t.accounts.select(F.col("id").alias("userid")), "userid", "left_semi")
     stays = merge_spans(days.select("userid", month(F.col("start")).alias("start"),
                                     (month(F.col("end") - 1) + 1).alias("end")), "userid")
@@ -101,7 +101,7 @@ def retention_cohorts(t: Tables, as_of: str = AS_OF) -> DataFrame:
     so_far = Window.partitionBy("cohort").orderBy("month")
     return (calendar.join(moves, ["cohort", "month"], "left")
             .withColumn("retained", F.sum(F.coalesce("by", F.lit(0))).over(so_far))
-            .select(_month_name(F.col("cohort")).alias("cohort"), _month_name(F.col("month")).alias("month"),
+            .select(month_name(F.col("cohort")).alias("cohort"), month_name(F.col("month")).alias("month"),
                     (F.col("month") - F.col("cohort")).cast("int").alias("months_since"), "cohort_accounts", "retained",
                     (100 * F.col("retained") / F.col("cohort_accounts")).cast("double").alias("retained_percent")))
 
@@ -131,10 +131,10 @@ def revenue_movements(t: Tables, as_of: str = AS_OF) -> DataFrame:
     if that row is active or trialing.  History rows without plan, status or time don't count.
     """
     prices = t.plans.groupBy(norm("plan_id").alias("plan")).agg(F.min_by("price", "id").alias("price"))
-    last = _month_of(F.to_date(ts(as_of))) - 1
+    last = month_of(F.to_date(ts(as_of))) - 1
     latest = F.max_by(F.struct(norm("plan_id").alias("plan"), is_live("status").alias("live")), F.struct("created_at", "id"))
     ends = (t.subscription_history.where("plan_id IS NOT NULL AND status IS NOT NULL AND created_at IS NOT NULL")
-            .groupBy("userid", _month_of(F.to_date("created_at")).alias("month")).agg(latest.alias("latest")))
+            .groupBy("userid", month_of(F.to_date("created_at")).alias("month")).agg(latest.alias("latest")))
     first = ends.agg(F.min("month").alias("first"))
     revenue = F.when(F.col("latest.live"), F.coalesce("price", F.lit(0))).otherwise(0).cast("decimal(20,2)")
     known = (ends.where(F.col("month") <= last)
@@ -160,7 +160,7 @@ def revenue_movements(t: Tables, as_of: str = AS_OF) -> DataFrame:
     change = sum((F.col(k) for k in ("reactivated", "expansion")), F.col("new_revenue")) - F.col("contraction") - F.col("churned")
     rows = rows.withColumn("change", change).withColumn("closing", F.sum("change").over(so_far))
     money = {"opening": F.col("closing") - F.col("change"), **{k: F.col(k) for k in kinds}, "closing": F.col("closing")}
-    return rows.select(_month_name(F.col("month")).alias("month"), *(v.cast("decimal(20,2)").alias(k) for k, v in money.items()),
+    return rows.select(month_name(F.col("month")).alias("month"), *(v.cast("decimal(20,2)").alias(k) for k, v in money.items()),
                        F.sum("joined").over(so_far).cast("bigint").alias("subscribers"))
 
 
