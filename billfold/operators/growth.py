@@ -33,12 +33,12 @@ def limit_forecast(t: Tables, days_back: int = 84) -> DataFrame:
 
 
 LIMIT_FORECAST_SQL = """
-WITH latest AS (SELECT max(snapshot_at) AS at FROM ownership_snapshots),
-base AS (SELECT max(snapshot_at) AS at FROM ownership_snapshots WHERE snapshot_at <= (SELECT at FROM latest) - INTERVAL 84 DAY),
+WITH latest AS (SELECT max(snapshot_at) AS seen FROM ownership_snapshots),
+base AS (SELECT max(snapshot_at) AS seen FROM ownership_snapshots WHERE snapshot_at <= (SELECT seen FROM latest) - INTERVAL 84 DAY),
 told AS (SELECT deviceid, snapshot_at, any_value(ownerid) AS userid FROM ownership_snapshots
          GROUP BY deviceid, snapshot_at HAVING count(DISTINCT ownerid) = 1),
-owned AS (SELECT userid, count_if(snapshot_at = base.at) AS owned_before, count_if(snapshot_at = latest.at) AS owned,
-                 datediff('day', any_value(base.at)::DATE, any_value(latest.at)::DATE) AS days
+owned AS (SELECT userid, count_if(snapshot_at = base.seen) AS owned_before, count_if(snapshot_at = latest.seen) AS owned,
+                 datediff('day', any_value(base.seen)::DATE, any_value(latest.seen)::DATE) AS days
           FROM told, latest, base GROUP BY userid),
 limits AS (SELECT userid, arg_min(device_limit, id) AS device_limit FROM subscriptions
            WHERE lower(trim(status)) IN ('active', 'trialing') GROUP BY userid)
