@@ -23,6 +23,7 @@ from billfold.sources import Tables
 from billfold.sources.schemas import schema
 
 LATENESS = "10 minutes"
+# Files of the log, or folders of files as Spark writes them.
 LOG_FILES = "request_log*.parquet"
 RESULT = ("quota STRING, ip STRING, window_start TIMESTAMP_NTZ, window_end TIMESTAMP_NTZ, "
           "requests BIGINT, max_allowed INT")
@@ -46,8 +47,7 @@ def quota_query(stream: DataFrame, name: str, seconds: int, limit: int) -> DataF
 def start_quota_streams(spark: SparkSession, log_folder: str, work: str,
                         quotas=QUOTAS, trigger: dict | None = None):
     """Start one append-mode query per quota; results land in ``work/out/<quota>``."""
-    stream = (spark.readStream.schema(schema("request_log"))
-              .option("pathGlobFilter", LOG_FILES).parquet(log_folder))
+    stream = spark.readStream.schema(schema("request_log")).parquet(os.path.join(log_folder, LOG_FILES))
     return [quota_query(stream, name, seconds, limit).writeStream.outputMode("append")
             .format("parquet").option("path", os.path.join(work, "out", name))
             .option("checkpointLocation", os.path.join(work, "checkpoints", name))
@@ -60,7 +60,7 @@ def read_results(spark: SparkSession, log_folder: str, work: str, quotas=QUOTAS)
     emitted = spark.createDataFrame([], RESULT)
     for name, _, _ in quotas:
         emitted = emitted.unionByName(spark.read.schema(RESULT).parquet(os.path.join(work, "out", name)))
-    log = spark.read.schema(schema("request_log")).option("pathGlobFilter", LOG_FILES).parquet(log_folder)
+    log = spark.read.schema(schema("request_log")).parquet(os.path.join(log_folder, LOG_FILES))
     newest = log.agg(F.max("ts")).first()[0]
     if newest is None:
         return emitted

@@ -147,6 +147,19 @@ def test_billing_stream_stores_no_password(spark, scratch_dir):
         assert not [r for r in stored.collect() if "made-up-word" in str(r)], name
 
 
+def test_streams_read_tables_stored_as_folders(spark, scratch_dir):
+    # One delivery and three requests made up for the test.
+    body = json.dumps({"id": "evt_1", "type": "customer.created", "created": 1700000000, "data": {"object": {"id": "cus_1", "object": "customer"}}})
+    src = os.path.join(scratch_dir, "src")
+    frame(spark, "webhook_events", [{"received_at": ts("2024-01-01"), "body": body}]).write.parquet(os.path.join(src, "webhook_events.parquet"))
+    log = [{"ts": ts(f"2024-12-01 09:0{i}:00"), "ip": "192.0.2.1", "method": "POST", "path": "/billing/checkout", "status": 200} for i in range(3)]
+    frame(spark, "request_log", log).repartition(2).write.parquet(os.path.join(src, "request_log.parquet"))
+    ledger = billing_stream.run_to_end(tables(spark, plans=plans()), src, os.path.join(scratch_dir, "billing"))["stripe_events"]
+    assert [r.stripe_event_id for r in ledger.collect()] == ["evt_1"]
+    quotas = quota_stream.run_to_end(spark, src, os.path.join(scratch_dir, "quota"), (("checkout", 3600, 2),))
+    assert [r.requests for r in quotas.collect()] == [3]
+
+
 def test_readers_only_see_committed_batches(spark, scratch_dir):
     root = os.path.join(scratch_dir, "pub")
     a = spark.range(3).withColumnRenamed("id", "x")
