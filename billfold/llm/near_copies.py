@@ -5,8 +5,10 @@ of each, their prefixes; documents that do so, directly or through others, form
 cluster.  Within a cluster each set's prefix is lengthened as far as that pays: with k
 more shingles, other sets must share k + 1 of them before they are compared in full.
 
-How rare a shingle is comes from counts over the whole corpus in a fixed number of
-slots, so a passage of very many documents is the last to enter a prefix.
+How rare a shingle is comes from counts over the whole corpus in slots whose number grows
+with it, so a passage of many documents is the last to enter a prefix.  With few slots for
+many shingles that order would be chance, and common phrases would join unlike documents
+to huge clusters.
 """
 
 from __future__ import annotations
@@ -22,7 +24,9 @@ from billfold.llm.components import components
 from billfold.llm.words import NOT_BLANK, Slab, mix, order_within, slabs
 from billfold.session import materialize
 
-SLOTS, SLOT_ROWS = 1 << 20, 64
+# Least and most slots, shingles for each in between, and slots in a row of their table.
+SLOTS, MOST_SLOTS, SLOT_SHINGLES, ROW_SLOTS = 1 << 20, 1 << 25, 32, 1 << 14
+MOST_COUNTED = (1 << 16) - 1
 MOST_SHARED = 6
 # Shingles of one comparison task; larger clusters are compared block against block.
 BLOCK_SHINGLES = 4_000_000
@@ -65,22 +69,35 @@ def document_sets(text: Column, size: int) -> Column:
     return keys(text)
 
 
-def slot_counts(docs: DataFrame, size: int) -> np.ndarray:
-    """Documents' shingles counted by slot; the result has ``SLOTS`` numbers whatever the input."""
+def slots_for(shingles: int) -> int:
+    """How many slots tell the common among so many shingles from the rare; a power of two."""
+    return min(max(SLOTS, 1 << (shingles // SLOT_SHINGLES).bit_length()), MOST_SLOTS)
+
+
+def slot_counts(docs: DataFrame, size: int, slots: int) -> np.ndarray:
+    """Documents' shingles counted in ``slots`` slots, each up to ``MOST_COUNTED``."""
+    row = min(ROW_SLOTS, slots)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(SLOTS, np.int64)
+        total = np.zeros(slots, np.uint16)
         for batch in batches:
             for slab in slabs(batch["text"]):
-                total += np.bincount((shingle_sets(slab, size)[1] % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        parts = [p.astype("<i4").tobytes() for p in np.minimum(total, 2**31 - 1).reshape(SLOT_ROWS, -1)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(SLOT_ROWS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+                at, found = np.unique(shingle_sets(slab, size)[1] % np.uint64(slots), return_counts=True)
+                at = at.astype(np.int64)
+                total[at] = np.minimum(total[at] + found, MOST_COUNTED)
+        for first in range(0, slots // row, 64):
+            parts = range(first, min(first + 64, slots // row))
+            yield pa.RecordBatch.from_arrays([pa.array(parts, pa.int32()), pa.array([total[p * row:(p + 1) * row].tobytes() for p in parts], pa.binary())],
+                                             ["part", "counts"])
 
     def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c, "<i4").astype(np.int64) for c in table["counts"].to_pylist())
-        return pa.table({"part": table["part"][:1], "counts": pa.array([np.minimum(total, 2**31 - 1).astype("<i4").tobytes()], pa.binary())})
+        total = np.zeros(row, np.int64)
+        for counts in table["counts"]:
+            total += np.frombuffer(counts.as_py(), np.uint16)
+        return pa.table({"part": table["part"][:1], "counts": pa.array([np.minimum(total, MOST_COUNTED).astype(np.uint16).tobytes()], pa.binary())})
 
     rows = docs.select("text").mapInArrow(count, "part int, counts binary").groupBy("part").applyInArrow(add, "part int, counts binary").collect()
-    return np.concatenate([np.frombuffer(r.counts, "<i4") for r in sorted(rows, key=lambda r: r.part)]) if rows else np.zeros(SLOTS, np.int32)
+    return np.concatenate([np.frombuffer(r.counts, np.uint16) for r in sorted(rows, key=lambda r: r.part)]) if rows else np.zeros(slots, np.uint16)
 
 
 def overlap(size: np.ndarray, percent: int) -> np.ndarray:
@@ -141,13 +158,14 @@ def _table(rows: list[tuple]) -> pa.Table:
                     ["bucket", "kind", "tokens", "nodes"])
 
 
-def prefix_edges(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Edges (a, b) that connect all sets which may be alike.
+def prefix_edges(docs: DataFrame, size: int, percent: int, buckets: int, shingles: int) -> DataFrame:
+    """Edges (a, b) that connect all sets which may be alike; all sets have about ``shingles`` in sum.
 
     Sets that are alike share ``matches`` of the rarest shingles in their prefixes.  Those
     meetings are counted by pair, except at shingles of many sets, where a chain connects all.
     """
-    counts = slot_counts(docs, size)
+    slots = slots_for(shingles)
+    counts = slot_counts(docs, size, slots)
     # The smallest set that is like a different one, less the shingle it lacks.
     matches = min(4, -(-100 // (100 - percent)) - 1)
 
@@ -156,7 +174,7 @@ def prefix_edges(docs: DataFrame, size: int, percent: int, buckets: int) -> Data
             for slab in slabs(batch["text"]):
                 text, hashes = shingle_sets(slab, size)
                 sizes, nodes = set_keys(text, hashes, len(slab))
-                order = order_within(text, counts[(hashes % np.uint64(SLOTS)).astype(np.int64)])  # ties by hash
+                order = order_within(text, counts[(hashes % np.uint64(slots)).astype(np.int64)])  # ties by hash
                 place = np.arange(len(text)) - (np.cumsum(sizes) - sizes)[text]
                 spare = sizes - overlap(sizes, percent)
                 # A set with one shingle more is the nearest to any; a smaller set is like its equals only.
@@ -273,7 +291,8 @@ def group_near_copies(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.xxhash64("text").alias("salt"), "text")
     keyed = materialize(docs.select("doc_id", "salt", document_sets(F.col("text"), size).alias("s")).select("doc_id", "salt", "s.*"))
-    clusters = components(prefix_edges(docs, size, percent, buckets))
+    shingles = keyed.agg(F.sum("n_shingles")).first()[0] or 0
+    clusters = components(prefix_edges(docs, size, percent, buckets, shingles))
 
     # One document of each set in a cluster, and how many blocks the cluster is cut into.
     sets = (keyed.where("node is not null").groupBy("node")

@@ -146,3 +146,21 @@ def test_near_copies_of_odd_documents(odd_docs):
     assert near_copies.group_near_copies(odd_docs).count() == odd_docs.count()
     assert near_copies.drop_near_copies(odd_docs.withColumn("salt", F.lit(1))).columns == ["doc_id", "text", "salt"]
     assert near_copies.group_near_copies(odd_docs.limit(0)).count() == 0
+
+
+def test_common_phrases_make_no_candidates_of_unlike_documents(spark, monkeypatch):
+    import random
+    draw = random.Random(5)
+    phrases = [" ".join(f"p{i}x{k}" for k in range(7)) for i in range(90)]
+    docs = [(i, " ".join([f"w{i}x{k}" for k in range(40)] + draw.sample(phrases, 3))) for i in range(600)]
+    edges, components = [], near_copies.components
+
+    def watched(table):
+        edges.append(table.count())
+        return components(table)
+
+    monkeypatch.setattr(near_copies, "components", watched)
+    monkeypatch.setattr(near_copies, "SLOTS", 64)
+    found = near_copies.group_near_copies(spark.createDataFrame(docs, "doc_id BIGINT, text STRING")).collect()
+    assert all(r.component_id == r.doc_id for r in found)
+    assert edges[0] < 30
