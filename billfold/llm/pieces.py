@@ -21,7 +21,7 @@ from billfold.llm.words import text_hashes
 
 BLANK, LETTER, NUMBER, OTHER = range(4)
 # Characters cut at a time, and pieces remembered in a process.
-STEP, REMEMBERED = 1_000_000, 300_000
+STEP, REMEMBERED = 500_000, 300_000
 WORD_END = re.compile(r"\S(?= )")
 
 

@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLAB_BYTES = 2 << 20
+SLAB_BYTES = 1 << 20
 
 
 def _flags(*ranges: tuple[int, int]) -> np.ndarray:
