@@ -1,6 +1,7 @@
 """Webhook ingestion, event routing, as-of snapshots and the billing-event fold."""
 
 import json
+import os
 
 import pandas as pd
 from pyspark.sql import functions as F
@@ -122,6 +123,21 @@ def test_fold_ignores_delivery_order_and_duplicates(spark):
         assert sorted(left.collect()) == sorted(right.collect())
 
 
+def test_fold_stores_event_texts_once_and_compressed(spark):
+    # Invoices made up for the test, each with a long note.
+    rows = [{"received_at": ts("2024-07-03 10:00:00"), "body": body(f"evt_{i}", "invoice.payment_succeeded", BASE + i, {
+        "id": f"in_{i}", "object": "invoice", "customer_email": EMAIL, "amount_paid": 5, "note": "n" * 20_000})} for i in range(100)]
+    folder = spark.conf.get("spark.checkpoint.dir")
+
+    def stored():
+        return sum(os.path.getsize(os.path.join(at, f)) for at, _, files in os.walk(folder) for f in files)
+
+    before = stored()
+    r = replay(tables(spark, plans=plans(), webhook_events=rows, accounts=[{"id": 1, "email": EMAIL, "devicelimit": 5}]))
+    assert stored() - before < 1_000_000
+    assert {len(json.loads(x.payload)["note"]) for x in r.new_ledger.collect()} == {20_000}
+
+
 def test_subscription_as_of_matches_brute_force(spark, sf001):
     t = load_tables(spark, sf001)
     got = {r.event_id: (r.found, r.observed_at, r.status)

@@ -5,7 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from billfold.operators.scan import carry_both_ways, carry_forward, previous_row, split_hot_buckets
+from billfold.operators.scan import carry_both_ways, carry_forward, previous_row, split_hot_buckets, split_hot_keys
 
 
 def _rows(n=600, seed=7):
@@ -80,3 +80,21 @@ def test_split_hot_buckets_keeps_scans_exact(spark):
         .alias("v__next"))
     cols = ["key", "t", "seq", "v__last", "v__next"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_split_hot_keys_cuts_only_hot_keys_and_keeps_scans_exact(spark):
+    df = spark.createDataFrame(_rows(700, seed=5), "key STRING, t INT, seq INT, v INT") \
+        .withColumn("at", F.timestamp_seconds(F.col("t") * 60))
+    cut = split_hot_keys(df, "key", "at", hours=24, max_rows=60)
+    buckets = {r.key: r.n for r in cut.groupBy("key").agg(F.countDistinct("bucket").alias("n")).collect()}
+    assert buckets.pop("hot") > 3 and set(buckets.values()) == {1}
+    got = carry_forward(cut, "key", "bucket", ["t", "seq"], ["v"], both=True)
+    w = Window.partitionBy("key").orderBy("t", "seq")
+    want = df.select(
+        "key", "t", "seq",
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
+        .alias("v__last"),
+        F.last("v", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
+        .alias("v__before"))
+    cols = ["key", "t", "seq", "v__last", "v__before"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
